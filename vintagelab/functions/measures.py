@@ -11,7 +11,8 @@ Measures and their states:
 
 * ``n_accounts``  rows; state ``n``.
 * ``util_dN``     mean, over rows with a known spend_dN, of spend_dN / limit x 100,
-                  rounded to 1 decimal; states ``util_dN__sum`` and ``util_dN__cnt``.
+                  rounded to 1 decimal; states ``util_dN__sum`` (decimal) and
+                  ``util_dN__cnt``.
 * ``high_dN``     percent of all rows with spend_dN x 100 >= limit x threshold
                   (exact decimal comparison, NULL spend is a miss), 1 decimal;
                   state ``high_dN__hits``.
@@ -75,9 +76,19 @@ def pct_rounded(num: Column, den: Column, digits: int) -> Column:
     return F.when(num.isNull() | den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(value)
 
 
+# Per-row utilization is kept as a decimal with 18 fractional digits: sums and
+# means are then exact, and a mean that is exactly halfway (e.g. 102.95) rounds
+# the right way instead of depending on binary floating point.
+UTIL_TYPE = "decimal(38,18)"
+
+
 def utilization(spend: Column, limit: Column) -> Column:
-    """Per-row utilization in percent (double, unrounded, not capped)."""
-    return F.try_divide(spend.cast("double"), limit.cast("double")) * F.lit(100.0)
+    """Per-row utilization in percent, spend / limit x 100 (decimal, not capped).
+
+    NULL when spend is NULL or the limit is zero.
+    """
+    scaled = (spend * F.lit(100)).cast("decimal(20,2)")
+    return F.try_divide(scaled, limit).cast(UTIL_TYPE)
 
 
 def reaches(spend: Column, limit: Column, threshold_pct: int) -> Column:
@@ -151,7 +162,8 @@ def finalize(measures, spec: CohortSpec) -> list[Column]:
         kind = hm.group(1) if hm else "overdue"
         if kind == "util":
             s, c = F.col(f"{m}__sum"), F.col(f"{m}__cnt")
-            out.append(F.when(c > 0, F.round(s / c, 1)).otherwise(F.lit(None).cast("double")).alias(m))
+            mean = F.round(s / c.cast("decimal(20,0)"), 1).cast("double")
+            out.append(F.when(c > 0, mean).otherwise(F.lit(None).cast("double")).alias(m))
         elif kind == "high":
             out.append(pct_rounded(F.col(f"{m}__hits"), F.col("n"), 1).alias(m))
         elif kind == "instant":

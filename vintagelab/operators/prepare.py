@@ -80,12 +80,15 @@ class Labeler:
         return R.matching_rules(label, self.policy_rules)
 
 
-def utilization_columns(spec: CohortSpec, horizons=None, prefix: str = "util_d") -> list[Column]:
+def utilization_columns(spec: CohortSpec, horizons=None, prefix: str = "util_d",
+                        as_double: bool = True) -> list[Column]:
+    """Per-horizon utilization; doubles for reporting, decimals for aggregation."""
     horizons = spec.spend_horizons if horizons is None else horizons
-    return [
-        utilization(F.col(f"spend_d{h}"), F.col("credit_limit")).alias(f"{prefix}{h}")
-        for h in horizons
-    ]
+    cols = []
+    for h in horizons:
+        u = utilization(F.col(f"spend_d{h}"), F.col("credit_limit"))
+        cols.append((u.cast("double") if as_double else u).alias(f"{prefix}{h}"))
+    return cols
 
 
 def hit_columns(spec: CohortSpec, horizons=None, prefix: str = "hit_d") -> list[Column]:
@@ -118,7 +121,7 @@ def account_rows(accounts: DataFrame, labeler: Labeler, spec: CohortSpec,
         labeler.segment().alias("segment"),
         labeler.policy().alias("policy"),
         *filled_dimensions(spec),
-        *utilization_columns(spec, prefix="pct_d"),
+        *utilization_columns(spec, prefix="pct_d", as_double=False),
         *hit_columns(spec),
         *[F.col(c) for c in MONEY_COLUMNS],
     ]
