@@ -53,27 +53,31 @@ WEEKLY_MEASURES = (
 CUBE_MEASURES = ("n_accounts", "util_d30", "high_d30", "overdue30")
 
 _HORIZON = re.compile(r"^(util|high|instant)_d(\d+)$")
-_DEC = "decimal(38,4)"
 
 
-def pct_rounded(num: Column, den: Column, digits: int) -> Column:
-    """``round(100 * num / den, digits)``, half away from zero, computed exactly.
+def quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
-    ``num`` and ``den`` are integer or decimal columns. NULL when either is NULL
-    or ``den`` is zero.
+
+def pct_rounded_sql(num: str, den: str, digits: int) -> str:
+    """SQL text of ``round(100 * num / den, digits)``, half away from zero, exact.
+
+    ``num`` and ``den`` are SQL expressions of integer or decimal type. NULL
+    when either is NULL or ``den`` is zero. The quotient is an exact integer
+    division (``div``), so no floating point is involved before the final value.
     """
     scale = 10 ** digits
-    a = F.abs(num).cast(_DEC)
-    b = F.abs(den).cast(_DEC)
-    q = (a * F.lit(200 * scale).cast("decimal(12,0)")).cast(_DEC)
-    q = (q + b).cast(_DEC)
-    d = (b * F.lit(2).cast("decimal(1,0)")).cast(_DEC)
-    safe_d = F.when(d == 0, F.lit(1).cast(_DEC)).otherwise(d)
-    whole = ((q - F.pmod(q, safe_d)) / safe_d).cast("decimal(38,0)")
-    negative = (num < 0) != (den < 0)
-    value = whole.cast("double") / F.lit(float(scale))
-    value = F.when(negative & (whole != 0), -value).otherwise(value)
-    return F.when(num.isNull() | den.isNull() | (den == 0), F.lit(None).cast("double")).otherwise(value)
+    a = f"abs(CAST({num} AS DECIMAL(38,4)))"
+    b = f"abs(CAST({den} AS DECIMAL(38,4)))"
+    whole = f"(({a} * {200 * scale} + {b}) div ({b} * 2))"
+    sign = f"CASE WHEN ({num} < 0) <> ({den} < 0) THEN -1.0D ELSE 1.0D END"
+    return (f"CASE WHEN {num} IS NULL OR {den} IS NULL OR {den} = 0 THEN CAST(NULL AS DOUBLE) "
+            f"ELSE {sign} * CAST({whole} AS DOUBLE) / {float(scale)}D END")
+
+
+def pct_rounded(num: str, den: str, digits: int) -> Column:
+    """Column form of :func:`pct_rounded_sql` over two named columns."""
+    return F.expr(pct_rounded_sql(quote(num), quote(den), digits))
 
 
 # Per-row utilization is kept as a decimal with 18 fractional digits: sums and
@@ -151,23 +155,27 @@ def merge_states(measures, spec: CohortSpec) -> list[Column]:
     return [F.sum(s).alias(s) for s in state_names(measures, spec)]
 
 
-def finalize(measures, spec: CohortSpec) -> list[Column]:
-    """Turn state columns into the reported measure columns."""
+def finalize_sql(measures, spec: CohortSpec) -> list[str]:
+    """SQL expressions (with aliases) that turn state columns into measures."""
     out = []
     for m in measures:
         if m == "n_accounts":
-            out.append(F.col("n").cast("long").alias("n_accounts"))
+            out.append("CAST(n AS BIGINT) AS n_accounts")
             continue
         hm = _HORIZON.match(m)
         kind = hm.group(1) if hm else "overdue"
         if kind == "util":
-            s, c = F.col(f"{m}__sum"), F.col(f"{m}__cnt")
-            mean = F.round(s / c.cast("decimal(20,0)"), 1).cast("double")
-            out.append(F.when(c > 0, mean).otherwise(F.lit(None).cast("double")).alias(m))
+            s_, c = quote(f"{m}__sum"), quote(f"{m}__cnt")
+            out.append(f"CASE WHEN {c} > 0 THEN CAST(round({s_} / CAST({c} AS DECIMAL(20,0)), 1) AS DOUBLE) "
+                       f"END AS {m}")
         elif kind == "high":
-            out.append(pct_rounded(F.col(f"{m}__hits"), F.col("n"), 1).alias(m))
-        elif kind == "instant":
-            out.append(pct_rounded(F.col(f"{m}__num"), F.col(f"{m}__den"), 1).alias(m))
+            out.append(f"{pct_rounded_sql(quote(m + '__hits'), 'n', 1)} AS {m}")
         else:
-            out.append(pct_rounded(F.col(f"{m}__num"), F.col(f"{m}__den"), 2).alias(m))
+            digits = 1 if kind == "instant" else 2
+            out.append(f"{pct_rounded_sql(quote(m + '__num'), quote(m + '__den'), digits)} AS {m}")
     return out
+
+
+def finalize(measures, spec: CohortSpec) -> list[Column]:
+    """Turn state columns into the reported measure columns."""
+    return [F.expr(e) for e in finalize_sql(measures, spec)]

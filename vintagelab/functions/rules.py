@@ -37,6 +37,11 @@ class Rule:
     matchers: tuple[tuple[str, str], ...]
 
 
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def word_regex(token: str) -> str:
     """Java regex that finds ``token`` as a whole word (ASCII word characters)."""
     return f"(?<![{WORD_CHARS}]){re.escape(token)}(?![{WORD_CHARS}])"
@@ -55,6 +60,37 @@ def matcher(label: Column, kind: str, pattern: str) -> Column:
     raise ValueError(f"unknown matcher kind {kind!r}")
 
 
+def matcher_sql(label: str, kind: str, pattern: str) -> str:
+    """SQL text of one matcher over the SQL expression ``label``."""
+    if kind == "equals":
+        return f"({label} = {sql_string(pattern)})"
+    if kind == "like":
+        return f"({label} LIKE {sql_string(pattern)})"
+    if kind == "like_upper":
+        return f"(upper({label}) LIKE {sql_string(pattern)})"
+    if kind == "word":
+        return f"({label} RLIKE {sql_string(word_regex(pattern))})"
+    raise ValueError(f"unknown matcher kind {kind!r}")
+
+
+def rule_sql(label: str, rule: Rule) -> str:
+    return "(" + " OR ".join(matcher_sql(label, k, p) for k, p in rule.matchers) + ")"
+
+
+def classify_sql(label: str, rules: list[Rule], default: str | None = None, value: str = "label") -> str:
+    """``CASE WHEN`` text giving the first matching rule's label (or order), else ``default``."""
+    other = "NULL" if default is None else sql_string(default)
+    if not rules:
+        return f"CAST({other} AS STRING)" if value == "label" else "CAST(NULL AS INT)"
+    branches = []
+    for r in rules:
+        result = sql_string(r.label) if value == "label" else str(int(r.order))
+        branches.append(f"WHEN {rule_sql(label, r)} THEN {result}")
+    if value == "label":
+        return f"CAST(CASE {' '.join(branches)} ELSE {other} END AS STRING)"
+    return f"CAST(CASE {' '.join(branches)} END AS INT)"
+
+
 def rule_matches(label: Column, rule: Rule) -> Column:
     cond = None
     for kind, pattern in rule.matchers:
@@ -63,20 +99,24 @@ def rule_matches(label: Column, rule: Rule) -> Column:
     return cond
 
 
-def load_rules(rules: DataFrame, rule_set: str) -> list[Rule]:
-    """Read one rule set from the rules table, ordered by rank.
+def collect_rule_rows(rules: DataFrame) -> list:
+    """Bring the rules table to the driver, refusing anything larger than configuration.
 
-    The table is configuration, not data: its size is checked before it is
-    brought to the driver.
+    One bounded job: at most ``MAX_RULE_ROWS + 1`` rows are ever fetched.
     """
-    subset = rules.where(F.col("rule_set") == rule_set).select(
-        "rule_order", "label", "matcher", "pattern", "matcher_id"
-    )
-    n = subset.count()
-    if n > MAX_RULE_ROWS:
-        raise ValueError(f"rule set {rule_set!r} has {n} rows; at most {MAX_RULE_ROWS} are inlined")
+    rows = rules.select("rule_set", "rule_order", "label", "matcher", "pattern", "matcher_id") \
+        .limit(MAX_RULE_ROWS + 1).collect()
+    if len(rows) > MAX_RULE_ROWS:
+        raise ValueError(f"the rules table has more than {MAX_RULE_ROWS} rows; it is not inlined")
+    return rows
+
+
+def rules_from_rows(rows, rule_set: str) -> list[Rule]:
+    """The rules of one set, ordered by rank, each with its matchers in id order."""
     grouped: dict[int, tuple[str, list[tuple[int, str, str]]]] = {}
-    for row in subset.collect():
+    for row in rows:
+        if row["rule_set"] != rule_set:
+            continue
         label, ms = grouped.setdefault(int(row["rule_order"]), (row["label"], []))
         if row["label"] != label:
             raise ValueError(f"rule {row['rule_order']} of {rule_set!r} carries two labels")
@@ -87,26 +127,19 @@ def load_rules(rules: DataFrame, rule_set: str) -> list[Rule]:
     ]
 
 
-def classify(label: Column, rules: list[Rule], default: str | None = None) -> Column:
-    """Label of the first matching rule, else ``default``."""
-    expr = None
-    for rule in rules:
-        cond = rule_matches(label, rule)
-        expr = F.when(cond, F.lit(rule.label)) if expr is None else expr.when(cond, F.lit(rule.label))
-    if expr is None:
-        return F.lit(default).cast("string")
-    return expr.otherwise(F.lit(default).cast("string"))
-
-
-def first_rule_order(label: Column, rules: list[Rule]) -> Column:
-    """Rank of the first matching rule, else NULL."""
-    expr = None
-    for rule in rules:
-        cond = rule_matches(label, rule)
-        expr = F.when(cond, F.lit(rule.order)) if expr is None else expr.when(cond, F.lit(rule.order))
-    if expr is None:
-        return F.lit(None).cast("int")
-    return expr.otherwise(F.lit(None).cast("int"))
+def load_rules(rules: DataFrame, rule_set: str) -> list[Rule]:
+    """Read one rule set from the rules table, ordered by rank."""
+    return rules_from_rows(collect_rule_rows(rules), rule_set)
+
+
+def classify(label: str, rules: list[Rule], default: str | None = None) -> Column:
+    """Label of the first matching rule over column ``label``, else ``default``."""
+    return F.expr(classify_sql(f"`{label}`", rules, default))
+
+
+def first_rule_order(label: str, rules: list[Rule]) -> Column:
+    """Rank of the first matching rule over column ``label``, else NULL."""
+    return F.expr(classify_sql(f"`{label}`", rules, None, value="order"))
 
 
 def matching_rules(label: Column, rules: list[Rule]) -> Column:

@@ -8,10 +8,23 @@ named by the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vintagelab.context import Sources
 from vintagelab.plans import marts as M
+from vintagelab.operators import nest as N
+from vintagelab.operators.attribution import latest_touch_per_day as _latest
+from vintagelab.operators.breakdown import add_dimension, mirror_pairs
+from vintagelab.operators.prepare import account_rows
+from vintagelab.plans import accounts as A
+from vintagelab.plans import export as X
+from vintagelab.plans import refresh as RF
+from vintagelab.plans import reports as RP
+from vintagelab.plans import touch_feed as TF
+from vintagelab.sources import store
 from vintagelab.spec import DEFAULT_SPEC, CohortSpec
 
 
@@ -56,3 +69,324 @@ def mart_channel_dims(spark: SparkSession, source_dir: str, spec: CohortSpec = D
 def mart_channel_pairs(spark: SparkSession, source_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Standard measures per segment and channel by every dimension pair, all eligible accounts."""
     return _mart(spark, source_dir, "mart_channel_pairs", spec)
+
+
+# ---------------------------------------------------------------- account level
+
+
+
+
+# Day on which the dashboard is published, for the partial-cohort flag.
+AS_OF = dt.date(2026, 5, 10)
+# Cohorts an operator has declared partial by hand.
+LISTED_PARTIAL = ("2026-04", "2026-05")
+
+
+def eligible_accounts(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Conversions on or after the start day with a positive limit, with their cohort."""
+    return A.eligible_accounts(Sources(spark, source_dir, spec).accounts, spec)
+
+
+def account_segment(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Two-way segment of every account from its campaign label."""
+    src = Sources(spark, source_dir, spec)
+    return A.account_segment(src.accounts, src.labeler)
+
+
+def account_policy(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """First matching policy rule of every account, with the rule's rank."""
+    src = Sources(spark, source_dir, spec)
+    return A.account_policy(src.accounts, src.labeler)
+
+
+def filled_dimensions(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Customer dimensions of every account with missing values replaced by sentinels."""
+    return A.account_filled_dimensions(Sources(spark, source_dir, spec).accounts, spec)
+
+
+def account_utilization(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Per-account utilization at each spend horizon and the 80% flags."""
+    return A.account_utilization(Sources(spark, source_dir, spec).accounts, spec)
+
+
+def account_base(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Row-level projection feeding the marts, one row per eligible account."""
+    src = Sources(spark, source_dir, spec)
+    return A.account_base(src.accounts, src.labeler, spec)
+
+
+def account_channel(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Channel of each account's newest same-day acquisition touch."""
+    src = Sources(spark, source_dir, spec)
+    return A.account_channel(src.accounts, src.touches, spec)
+
+
+def account_dim_rows(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """One row per eligible account and customer dimension."""
+    return A.account_dim_rows(Sources(spark, source_dir, spec).accounts, spec)
+
+
+def account_dim_pair_rows(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """One row per eligible account and unordered pair of customer dimensions."""
+    return A.account_dim_pair_rows(Sources(spark, source_dir, spec).accounts, spec)
+
+
+def high_utilization_accounts(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Eligible accounts that used at least 80% of their limit on conversion day."""
+    src = Sources(spark, source_dir, spec)
+    return A.high_utilization_accounts(src.accounts, src.labeler, spec)
+
+
+def repeat_conversion_customers(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Customers with more than one card, with their first and last cohorts."""
+    return A.repeat_conversion_customers(Sources(spark, source_dir, spec).accounts)
+
+
+def late_account_arrivals(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, late_days: int = 7):
+    """How late card conversions reach the table, per cohort."""
+    return A.late_account_arrivals(Sources(spark, source_dir, spec).accounts, late_days)
+
+
+def dedupe_card_accounts(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Store card conversions with repeated deliveries removed; returns the stored table."""
+    src = Sources(spark, source_dir, spec)
+    root = f"{store.workspace(spark)}/tables"
+    path = store.write_version(A.dedupe_accounts(src.accounts), root, "card_accounts_deduped")
+    return spark.read.parquet(path)
+
+
+def validate_card_accounts(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Sort accounts into usable ('ok') or quarantined with a reason; stores the quarantine."""
+    src = Sources(spark, source_dir, spec)
+    status = A.account_status(src.accounts, spec)
+    root = f"{store.workspace(spark)}/tables"
+    path = store.write_version(status, root, "card_accounts_status")
+    stored = spark.read.parquet(path)
+    store.write_version(stored.where(F.col("status") != "ok"), root, "card_accounts_quarantine")
+    return stored
+
+
+def usable_card_accounts(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """The conversions that pass validation, unchanged (repeats kept)."""
+    src = Sources(spark, source_dir, spec)
+    ok = A.account_status(src.accounts, spec).where(F.col("status") == "ok").select("account_id")
+    return src.accounts.join(ok, "account_id", "left_semi")
+
+
+# ---------------------------------------------------------------- touch feed
+
+def latest_touch_per_day(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Newest acquisition touch per customer and day, ties to the smallest channel."""
+    return _latest(Sources(spark, source_dir, spec).touches, spec.channel_sentinel)
+
+
+def tied_latest_touches(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Customer-days whose newest touches tie in time but disagree on channel."""
+    return TF.tied_latest_touches(Sources(spark, source_dir, spec).touches, spec.channel_sentinel)
+
+
+def touch_quality_by_day(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Daily quality profile of the touch feed."""
+    return TF.touch_quality_by_day(Sources(spark, source_dir, spec).touches, spec.channel_sentinel)
+
+
+def dedupe_touch_events(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Store touches with each event once at its first ingestion; returns the stored table."""
+    src = Sources(spark, source_dir, spec)
+    root = f"{store.workspace(spark)}/tables"
+    path = store.write_version(TF.dedupe_touch_events(src.touches), root, "acquisition_touches_deduped")
+    return spark.read.parquet(path)
+
+
+def validate_touches(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Per event: copies, missing time or channel, first ingestion; stores repeated events."""
+    src = Sources(spark, source_dir, spec)
+    root = f"{store.workspace(spark)}/tables"
+    path = store.write_version(TF.event_report(src.touches), root, "touch_events_report")
+    stored = spark.read.parquet(path)
+    store.write_version(stored.where(F.col("copies") > 1), root, "touch_events_repeated")
+    return stored
+
+
+# ---------------------------------------------------------------- cohort reports
+
+def unclassified_by_cohort(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Eligible conversions that no policy rule classifies, per cohort and segment."""
+    return RP.unclassified_by_cohort(Sources(spark, source_dir, spec).rows())
+
+
+def top_unmatched_labels(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, k: int = 10):
+    """The most frequent unclassified campaign labels per cohort."""
+    src = Sources(spark, source_dir, spec)
+    rows = account_rows(src.accounts, src.labeler, spec, extra=[F.col("raw_group")])
+    return RP.top_unmatched_labels(rows, k)
+
+
+def rule_shadowing_audit(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Accounts whose label matches several policy rules, per winner and hidden rule."""
+    src = Sources(spark, source_dir, spec)
+    labels = A.one_per_account(src.accounts.select("account_id", "raw_group"))
+    labels = labels.select("account_id", src.labeler.policy_matches().alias("matches"))
+    return RP.rule_shadowing_audit(labels)
+
+
+def policy_segment_span(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """How each policy's accounts split between the micro and full segments per cohort."""
+    return RP.policy_segment_span(Sources(spark, source_dir, spec).rows())
+
+
+def attribution_coverage_by_cohort(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Eligible conversions with a same-day touch and with a known channel, per cohort."""
+    rows = Sources(spark, source_dir, spec).rows(with_channel=True, keep_match_flag=True)
+    return RP.attribution_coverage_by_cohort(rows, spec.channel_sentinel)
+
+
+def channel_mix_by_cohort(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Share of each cohort's eligible conversions by attributed channel."""
+    return RP.channel_mix_by_cohort(Sources(spark, source_dir, spec).rows(with_channel=True))
+
+
+def utilization_curve_long(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """The macro utilization curve in long form, one row per horizon."""
+    return RP.utilization_curve_long(mart_macro(spark, source_dir, spec), spec)
+
+
+def cohort_size_trend(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Month-over-month change in eligible conversions per segment."""
+    return RP.cohort_size_trend(Sources(spark, source_dir, spec).rows())
+
+
+def policy_overdue_ranking(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, k: int = 3):
+    """Top segment-policy groups by 30-day overdue ratio per cohort."""
+    return RP.policy_overdue_ranking(mart_policy(spark, source_dir, spec), k)
+
+
+def partial_cohorts_calendar(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, as_of: dt.date = AS_OF):
+    """Cohorts still incomplete on ``as_of`` by the calendar rule."""
+    return RP.partial_cohorts_calendar(Sources(spark, source_dir, spec).accounts, as_of, spec.partial_grace_day)
+
+
+def partial_cohorts_listed(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, cohorts=LISTED_PARTIAL):
+    """Cohorts flagged partial because they are named in a list."""
+    return RP.partial_cohorts_listed(Sources(spark, source_dir, spec).accounts, cohorts)
+
+
+def cohort_maturity(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Eligible accounts per cohort with each spend and debt horizon observed."""
+    return RP.cohort_maturity(Sources(spark, source_dir, spec).rows())
+
+
+def overdue_progression(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Share of accounts with any overdue balance at month on book 1, 2 and 3."""
+    return RP.overdue_progression(Sources(spark, source_dir, spec).rows())
+
+
+def dimension_value_catalog(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Every customer-dimension value among eligible conversions, with counts and cohort span."""
+    return RP.dimension_value_catalog(Sources(spark, source_dir, spec).rows(), spec)
+
+
+def dimension_cube(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Cohort measures for every combination of the five dimensions, rolled up."""
+    return RP.dimension_cube(Sources(spark, source_dir, spec).rows(), spec)
+
+
+def weekly_cohort_macro(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Portfolio measures per segment with weekly cohorts."""
+    return RP.weekly_cohort_macro(Sources(spark, source_dir, spec).rows(), spec)
+
+
+def approx_distinct_customers_by_cohort(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Approximate distinct customers per cohort and segment (HyperLogLog++)."""
+    return RP.approx_distinct_customers(Sources(spark, source_dir, spec).rows())
+
+
+def approx_utilization_quantiles(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Approximate median, p90 and p99 of 30-day utilization per cohort and segment."""
+    return RP.approx_utilization_quantiles(Sources(spark, source_dir, spec).rows())
+
+
+# ---------------------------------------------------------------- dashboard sections
+
+def nest_policy(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, as_of: dt.date = AS_OF):
+    """Policy section: policy mart rows with the partial-cohort flag."""
+    return N.nest_policy(mart_policy(spark, source_dir, spec), as_of, spec.partial_grace_day)
+
+
+def nest_policy_dims(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Dimension section: per segment, policy and cohort, dimension -> sorted cells."""
+    return N.nest_policy_dims(mart_policy_dims(spark, source_dir, spec))
+
+
+def nest_policy_pairs(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Cross section: per segment, policy and cohort, ordered pair -> sorted pair cells."""
+    return N.nest_policy_pairs(mart_policy_pairs(spark, source_dir, spec))
+
+
+def nest_policy_channel(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Channel section by policy: per segment, policy and cohort, sorted channel cells."""
+    return N.nest_policy_channel(mart_policy_channel(spark, source_dir, spec))
+
+
+def nest_channel_dims(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Channel-dimension section: per channel, cohort and segment, dimension -> sorted cells."""
+    return N.nest_channel_dims(mart_channel_dims(spark, source_dir, spec))
+
+
+def nest_channel_pairs(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Channel-cross section: per channel, cohort and segment, ordered pair -> pair cells."""
+    return N.nest_channel_pairs(mart_channel_pairs(spark, source_dir, spec))
+
+
+def nest_macro(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Macro section: per segment, cohort -> portfolio measures."""
+    return N.nest_macro(mart_macro(spark, source_dir, spec))
+
+
+def mirrored_policy_pairs(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Every policy pair cell in both orientations."""
+    return mirror_pairs(mart_policy_pairs(spark, source_dir, spec))
+
+
+def policy_dims_with_channel(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """The policy dimension breakdown with the acquisition channel as a sixth dimension."""
+    src = Sources(spark, source_dir, spec)
+    cells = M.build_cells(src.rows(with_channel=True),
+                          M.cell_grain(["mart_policy_dims", "mart_policy_channel"], spec),
+                          M.MART_MEASURES["mart_policy_dims"], spec)
+    dims = M.mart_policy_dims(cells, spec)
+    channel = M.mart_policy_channel(cells, spec)
+    return add_dimension(dims, channel, spec.channel_dimension, "channel")
+
+
+def policy_cohort_list(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Sorted distinct cohorts of the policy mart for the cohort selector."""
+    return N.distinct_cohorts(mart_policy(spark, source_dir, spec))
+
+
+# ---------------------------------------------------------------- refresh and export
+
+def refresh_marts(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Rebuild and store the seven marts; one summary row per mart."""
+    src = Sources(spark, source_dir, spec)
+    return RF.refresh_marts(src, f"{store.workspace(spark)}/marts")
+
+
+def mart_consistency_checks(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Check the count laws tying the seven marts together."""
+    src = Sources(spark, source_dir, spec)
+    path = store.write_version(RF.all_cells(src), f"{store.workspace(spark)}/checks", "_cells")
+    cells = spark.read.parquet(path)
+    marts = {name: build(cells, spec) for name, build in M.MART_BUILDERS.items()}
+    return RF.consistency_checks(marts, RF.unclassified_counts(src.rows()), spec)
+
+
+def export_dashboard_json(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, as_of: dt.date = AS_OF):
+    """Refresh the marts, then write the seven nested sections as JSON; returns (section, key, json)."""
+    src = Sources(spark, source_dir, spec)
+    ws = store.workspace(spark)
+    RF.refresh_marts(src, f"{ws}/marts")
+    marts = RF.read_marts(spark, f"{ws}/marts")
+    docs = X.section_documents(X.nested_sections(marts, as_of, spec.partial_grace_day))
+    X.export_json(docs, f"{ws}/export")
+    return docs.drop("line")

@@ -60,19 +60,17 @@ class Labeler:
 
     def __init__(self, rules: DataFrame, spec: CohortSpec):
         self.spec = spec
-        self.segment_rules = R.load_rules(rules, "segment")
-        self.policy_rules = R.load_rules(rules, "policy")
+        rows = R.collect_rule_rows(rules)
+        self.segment_rules = R.rules_from_rows(rows, "segment")
+        self.policy_rules = R.rules_from_rows(rows, "policy")
 
-    def segment(self, label: Column | None = None) -> Column:
-        label = F.col("raw_group") if label is None else label
+    def segment(self, label: str = "raw_group") -> Column:
         return R.classify(label, self.segment_rules, self.spec.default_segment)
 
-    def policy(self, label: Column | None = None) -> Column:
-        label = F.col("raw_group") if label is None else label
+    def policy(self, label: str = "raw_group") -> Column:
         return R.classify(label, self.policy_rules, None)
 
-    def policy_order(self, label: Column | None = None) -> Column:
-        label = F.col("raw_group") if label is None else label
+    def policy_order(self, label: str = "raw_group") -> Column:
         return R.first_rule_order(label, self.policy_rules)
 
     def policy_matches(self, label: Column | None = None) -> Column:

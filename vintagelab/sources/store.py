@@ -23,16 +23,19 @@ def new_version() -> str:
 
 
 def workspace(spark: SparkSession) -> str:
-    """Shared folder for job outputs and checkpoints, named by the cluster.
+    """Shared folder for job outputs and stream checkpoints, named by the cluster.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
+    failing that, a ``vintagelab`` folder in the session's warehouse, which a
+    cluster also places on shared storage.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if value:
+        return value.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not warehouse:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return value.rstrip("/")
+    return warehouse.rstrip("/") + "/vintagelab"
 
 
 def _fs(spark: SparkSession, path: str):
