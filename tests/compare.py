@@ -15,7 +15,8 @@ def duck(source_dir: str, sql: str):
 
 
 def _norm(v):
-    if v is None:
+    import pandas as pd
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -28,11 +29,14 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf, columns):
-    import pandas as pd
+def rows_of(pdf, columns, date_columns=()):
     out = []
     for rec in pdf[columns].itertuples(index=False):
-        out.append(tuple(None if (x is pd.NaT) else _norm(x) for x in rec))
+        row = [_norm(x) for x in rec]
+        for i, c in enumerate(columns):
+            if c in date_columns and row[i] is not None and hasattr(row[i], "date"):
+                row[i] = row[i].date()
+        out.append(tuple(row))
     return out
 
 
@@ -41,9 +45,11 @@ def _key(row):
 
 
 def assert_same(spark_df, expected_pdf, rel=1e-9, abs_tol=1e-9):
+    from pyspark.sql.types import DateType
     columns = spark_df.columns
-    got = rows_of(spark_df.toPandas(), columns)
-    exp = rows_of(expected_pdf, columns)
+    dates = {f.name for f in spark_df.schema.fields if isinstance(f.dataType, DateType)}
+    got = rows_of(spark_df.toPandas(), columns, dates)
+    exp = rows_of(expected_pdf, columns, dates)
     assert len(got) == len(exp), f"row count {len(got)} != {len(exp)}"
     got.sort(key=_key)
     exp.sort(key=_key)
