@@ -21,6 +21,7 @@ from vintagelab.operators.breakdown import add_dimension, mirror_pairs
 from vintagelab.operators.prepare import account_rows
 from vintagelab.plans import accounts as A
 from vintagelab.plans import export as X
+from vintagelab.plans import incremental as INC
 from vintagelab.plans import refresh as RF
 from vintagelab.plans import reports as RP
 from vintagelab.plans import touch_feed as TF
@@ -390,3 +391,21 @@ def export_dashboard_json(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, as
     docs = X.section_documents(X.nested_sections(marts, as_of, spec.partial_grace_day))
     X.export_json(docs, f"{ws}/export")
     return docs.drop("line")
+
+
+# ---------------------------------------------------------------- incremental refresh
+
+# Rows loaded up to this time make the first stored version in the
+# incremental refresh job; later rows arrive in the second run.
+INITIAL_WATERMARK = dt.datetime(2026, 3, 1)
+
+
+def incremental_mart_refresh(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC,
+                             initial_watermark: dt.datetime = INITIAL_WATERMARK):
+    """Build the marts from rows loaded up to a watermark, then fold in the later rows
+    cohort by cohort; returns the stored macro mart after the second run."""
+    src = Sources(spark, source_dir, spec)
+    root = f"{store.workspace(spark)}/incremental/{store.new_version()}"
+    INC.initial_run(src.accounts, src.labeler, spec, root, initial_watermark)
+    INC.incremental_run(src.accounts, src.labeler, spec, root)
+    return INC.read_mart(spark, root, "mart_macro")
