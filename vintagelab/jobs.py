@@ -22,6 +22,7 @@ from vintagelab.operators.prepare import account_rows
 from vintagelab.plans import accounts as A
 from vintagelab.plans import export as X
 from vintagelab.plans import incremental as INC
+from vintagelab.plans import models as MD
 from vintagelab.plans import refresh as RF
 from vintagelab.plans import reports as RP
 from vintagelab.plans import touch_feed as TF
@@ -409,3 +410,21 @@ def incremental_mart_refresh(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC,
     INC.initial_run(src.accounts, src.labeler, spec, root, initial_watermark)
     INC.incremental_run(src.accounts, src.labeler, spec, root)
     return INC.read_mart(spark, root, "mart_macro")
+
+
+# ---------------------------------------------------------------- models
+
+def overdue_risk_score(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Risk of 30-day overdue debt for every eligible account, learned from mature cohorts."""
+    src = Sources(spark, source_dir, spec)
+    return MD.overdue_risk_score(src.accounts, src.labeler, spec)
+
+
+def utilization_d30_nowcast(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Predicted 30-day utilization for accounts whose day-30 spend is not yet observed."""
+    return MD.utilization_d30_nowcast(Sources(spark, source_dir, spec).accounts, spec)
+
+
+def utilization_curve_clusters(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Five usage-curve clusters of eligible accounts."""
+    return MD.utilization_curve_clusters(Sources(spark, source_dir, spec).accounts, spec)
