@@ -22,6 +22,7 @@ from vintagelab.operators.prepare import account_rows
 from vintagelab.plans import accounts as A
 from vintagelab.plans import export as X
 from vintagelab.plans import incremental as INC
+from vintagelab.plans import label_groups as LG
 from vintagelab.plans import models as MD
 from vintagelab.plans import refresh as RF
 from vintagelab.plans import reports as RP
@@ -428,3 +429,10 @@ def utilization_d30_nowcast(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
 def utilization_curve_clusters(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     """Five usage-curve clusters of eligible accounts."""
     return MD.utilization_curve_clusters(Sources(spark, source_dir, spec).accounts, spec)
+
+
+def unmatched_label_grouping(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Unclassified campaign labels grouped by stem, each group with a proposed rule pattern."""
+    src = Sources(spark, source_dir, spec)
+    rows = src.accounts.select("raw_group", src.labeler.policy().alias("policy"))
+    return LG.unmatched_label_groups(rows)
