@@ -75,9 +75,20 @@ def _narrow(cells: DataFrame, cols, measures, spec: CohortSpec) -> DataFrame:
     return cells.select(*cols, *state_names(measures, spec))
 
 
+def classified(cells: DataFrame) -> DataFrame:
+    """Cells with a policy.
+
+    The predicate is phrased over an aggregated column so that Catalyst keeps
+    it above the cell aggregation: pushed down to the rows it would be
+    rewritten into the whole rule expression and every row would be
+    classified twice (once in the filter, once in the projection).
+    """
+    return cells.where(F.when(F.col("n") > 0, F.col("policy").isNotNull()))
+
+
 def mart_policy(cells: DataFrame, spec: CohortSpec) -> DataFrame:
     keys = MART_KEYS["mart_policy"]
-    return rollup(cells.where(F.col("policy").isNotNull()), keys, POLICY_MEASURES, spec)
+    return rollup(classified(cells), keys, POLICY_MEASURES, spec)
 
 
 def mart_macro(cells: DataFrame, spec: CohortSpec) -> DataFrame:
@@ -86,7 +97,7 @@ def mart_macro(cells: DataFrame, spec: CohortSpec) -> DataFrame:
 
 def mart_policy_channel(cells: DataFrame, spec: CohortSpec) -> DataFrame:
     keys = MART_KEYS["mart_policy_channel"]
-    return rollup(cells.where(F.col("policy").isNotNull()), keys, STANDARD_MEASURES, spec)
+    return rollup(classified(cells), keys, STANDARD_MEASURES, spec)
 
 
 def _dims_mart(cells: DataFrame, head, spec: CohortSpec) -> DataFrame:
@@ -102,11 +113,11 @@ def _pairs_mart(cells: DataFrame, head, order, spec: CohortSpec) -> DataFrame:
 
 
 def mart_policy_dims(cells: DataFrame, spec: CohortSpec) -> DataFrame:
-    return _dims_mart(cells.where(F.col("policy").isNotNull()), ["cohort", "segment", "policy"], spec)
+    return _dims_mart(classified(cells), ["cohort", "segment", "policy"], spec)
 
 
 def mart_policy_pairs(cells: DataFrame, spec: CohortSpec) -> DataFrame:
-    return _pairs_mart(cells.where(F.col("policy").isNotNull()), ["cohort", "segment", "policy"],
+    return _pairs_mart(classified(cells), ["cohort", "segment", "policy"],
                        spec.policy_pair_order, spec)
 
 

@@ -7,19 +7,16 @@
   keys.
 * :func:`redelivery_filter` emits each event once, at its first arrival, with
   the earliest ingestion time among the copies of that arrival's micro-batch;
-  later copies are dropped however late they come. The per-event state is a
-  single flag kept by ``applyInPandasWithState``.
+  later copies are dropped however late they come. The state store keeps, per
+  event, the timestamps of the first and the latest micro-batch that carried
+  it; an event is new exactly when the two are equal. Copies of an event share
+  every field but the ingestion time, so they form one group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vintagelab.operators.attribution import KEYS, winner_key
 from vintagelab.sources.tables import ACQUISITION_TOUCHES
@@ -34,22 +31,23 @@ def latest_touch_stream(touches: DataFrame, sentinel: str = "N/D") -> DataFrame:
     return best.select(*KEYS, F.col("w.touched_at").alias("touched_at"), F.col("w.channel").alias("channel"))
 
 
-SEEN_STATE = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_arrival(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values("ingested_at", kind="stable").head(1)
-    state.update((True,))
-    yield first[EVENT_COLUMNS]
-
-
 def redelivery_filter(touches: DataFrame) -> DataFrame:
-    """Each event once, at its first arrival (append mode)."""
-    return touches.groupBy("event_id").applyInPandasWithState(
-        _first_arrival, ACQUISITION_TOUCHES, SEEN_STATE, "append", GroupStateTimeout.NoTimeout,
+    """Per event touched in a micro-batch: its fields, earliest ingestion, and the
+    timestamps of the first and the latest micro-batch that carried it (update mode).
+
+    Use :func:`first_arrivals` on each micro-batch's output to keep the events
+    whose first micro-batch is the current one.
+    """
+    # current_timestamp() is one value per micro-batch, replayed unchanged after a restart.
+    stamped = touches.withColumn("_batch", F.current_timestamp())
+    fields = [c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at")]
+    return stamped.groupBy("event_id", *fields).agg(
+        F.min("ingested_at").alias("ingested_at"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_last_batch"),
     )
+
+
+def first_arrivals(updates: DataFrame) -> DataFrame:
+    """Events seen for the first time in this micro-batch, in the source schema."""
+    return updates.where(F.col("_first_batch") == F.col("_last_batch")).select(*EVENT_COLUMNS)
