@@ -254,6 +254,16 @@ def utilization_curve_long(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     return RP.utilization_curve_long(mart_macro(spark, source_dir, spec), spec)
 
 
+def policy_utilization_curve_long(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """The policy mart's utilization curve in long form, one row per horizon."""
+    return RP.policy_utilization_curve_long(mart_policy(spark, source_dir, spec), spec)
+
+
+def channel_overdue_by_cohort(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """30-day and earlier overdue ratios per cohort and acquisition channel."""
+    return RP.channel_overdue_by_cohort(Sources(spark, source_dir, spec).rows(with_channel=True), spec)
+
+
 def cohort_size_trend(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     """Month-over-month change in eligible conversions per segment."""
     return RP.cohort_size_trend(Sources(spark, source_dir, spec).rows())

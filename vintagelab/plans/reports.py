@@ -93,6 +93,28 @@ def utilization_curve_long(macro: DataFrame, spec: CohortSpec) -> DataFrame:
     return macro.select("cohort", "segment", F.inline(entries), "n_accounts")
 
 
+def policy_utilization_curve_long(policy_mart: DataFrame, spec: CohortSpec) -> DataFrame:
+    """One row per (cohort, segment, policy, horizon) from the policy mart."""
+    entries = F.array(*[
+        F.struct(
+            F.lit(h).cast("int").alias("horizon"),
+            F.col(f"util_d{h}").alias("util"),
+            (F.col(f"high_d{h}") if h in spec.high_horizons else F.lit(None).cast("double")).alias("high"),
+        )
+        for h in spec.spend_horizons
+    ])
+    return policy_mart.select("cohort", "segment", "policy", F.inline(entries), "n_accounts")
+
+
+CHANNEL_OVERDUE_MEASURES = ("n_accounts", "overdue6", "overdue15", "overdue30")
+
+
+def channel_overdue_by_cohort(rows: DataFrame, spec: CohortSpec) -> DataFrame:
+    """Overdue ratios per cohort and attributed channel over all eligible rows."""
+    cells = build_cells(rows, ["cohort", "channel"], CHANNEL_OVERDUE_MEASURES, spec)
+    return cells.select("cohort", "channel", *finalize(CHANNEL_OVERDUE_MEASURES, spec))
+
+
 def previous_cohort(cohort) -> F.Column:
     first_day = F.to_date(F.concat(cohort, F.lit("-01")))
     return F.date_format(F.add_months(first_day, -1), "yyyy-MM")
