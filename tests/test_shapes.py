@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from vintagelab import jobs
 from vintagelab.functions.measures import STANDARD_MEASURES
-from vintagelab.plans import marts as M
 from vintagelab.sources import store
 from vintagelab.sources.tables import SchemaMismatch, check_schema, CARD_ACCOUNTS
 

@@ -30,6 +30,8 @@ from vintagelab.spec import CohortSpec
 
 HOLDOUT_PCT = 20
 SEED = 20250401
+# Size of the boosted ensemble of the nowcast.
+GBT_PARAMS = {"maxIter": 20, "maxDepth": 4}
 
 
 def holdout_flag(key: str = "account_id", pct: int = HOLDOUT_PCT, seed: int = SEED):
@@ -110,7 +112,7 @@ def utilization_d30_nowcast(accounts: DataFrame, spec: CohortSpec) -> DataFrame:
         complete = complete & F.col(f"util_d{h}").isNotNull()
     feats = feats.withColumn("complete", complete).withColumn("in_holdout", complete & holdout_flag())
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="util_d30", maxIter=40, maxDepth=5, seed=SEED)
+    gbt = GBTRegressor(featuresCol="features", labelCol="util_d30", seed=SEED, **GBT_PARAMS)
     train = feats.where(F.col("complete") & ~F.col("in_holdout"))
     model = Pipeline(stages=[assembler, gbt]).fit(train)
     scored = model.transform(feats.where(F.col("util_d14").isNotNull()))
