@@ -209,3 +209,17 @@ def test_refresh_scans_accounts_once(spark, sf001):
     import re
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 2
     assert "GreaterThanOrEqual(acquired_on,2025-04-01)" in plan
+
+
+def test_newest_touch_combines_before_the_shuffle(spark, sf001):
+    plan = _plan(jobs.latest_touch_per_day(spark, sf001))
+    assert "partial_min(struct(" in plan
+    assert "Window" not in plan
+
+
+def test_top_labels_limit_before_the_shuffle(spark, sf001):
+    import re
+    plan = _plan(jobs.top_unmatched_labels(spark, sf001))
+    tree = plan.split("\n\n")[0]
+    assert len(re.findall(r"WindowGroupLimit", tree)) == 2
+    assert "partial_count" in plan or "HashAggregate" in plan
