@@ -12,8 +12,10 @@ Each micro-batch, in ``foreachBatch``:
 
 All three tables are batch logs (see :mod:`vintagelab.streaming.log`); a batch
 reads only earlier batches, so a replay after a failure writes the same rows.
-Every step is a join or aggregation on the (customer, day) key, so no key's
-accounts are ever gathered into one task.
+History is first semi-joined with the batch's own keys, so every shuffle is
+proportional to the batch (the history is scanned, not shuffled). Every step
+is a join or aggregation on the (customer, day) key, so no key's accounts are
+ever gathered into one task.
 """
 
 from __future__ import annotations
@@ -68,12 +70,13 @@ class AttributionUpdater:
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         spark = events.sparkSession
+        events = events.persist()
         prior_w = self.winners.read_before(spark, batch_id, WINNERS_SCHEMA)
         prior_a = self.accounts.read_before(spark, batch_id, ACCOUNTS_SCHEMA)
-        # The winner before this batch: the minimum over all earlier records of the key.
-        old = prior_w.groupBy(*KEY).agg(F.min("w").alias("old"))
 
+        # 1. Fold the batch's touches into the stored winners of their keys only.
         batch_best = events.where(F.col("kind") == "touch").groupBy(*KEY).agg(F.min("w").alias("w"))
+        old = prior_w.join(batch_best.select(*KEY), KEY, "left_semi").groupBy(*KEY).agg(F.min("w").alias("old"))
         merged = batch_best.join(old, KEY, "left").select(
             *KEY, F.when(F.col("old").isNull() | (F.col("w") < F.col("old")), F.col("w"))
             .otherwise(F.col("old")).alias("w"), "old")
@@ -81,21 +84,24 @@ class AttributionUpdater:
         self.winners.write(changed, batch_id)
         changed = self.winners.read(spark).where(F.col("batch_id") == batch_id).select(*KEY, "w")
 
-        seen = prior_a.select("account_id")
-        new_accounts = (
-            events.where(F.col("kind") == "account").select("account_id", *KEY).distinct()
-            .join(seen, "account_id", "left_anti")
-        )
-        self.accounts.write(new_accounts, batch_id)
+        # 2. Accounts seen for the first time.
+        batch_accounts = events.where(F.col("kind") == "account").select("account_id", *KEY).distinct()
+        seen = prior_a.join(batch_accounts.select("account_id"), "account_id", "left_semi").select("account_id")
+        self.accounts.write(batch_accounts.join(seen, "account_id", "left_anti"), batch_id)
         new_accounts = self.accounts.read(spark).where(F.col("batch_id") == batch_id).select("account_id", *KEY)
 
+        # 3. Attributions: new accounts take their key's current winner; stored
+        #    accounts of a key whose winner changed take the new channel.
+        new_keys = new_accounts.select(*KEY).distinct()
         current = (
-            prior_w.unionByName(changed).groupBy(*KEY).agg(F.min("w").alias("w"))
+            prior_w.join(new_keys, KEY, "left_semi").unionByName(changed.join(new_keys, KEY, "left_semi"))
+            .groupBy(*KEY).agg(F.min("w").alias("w"))
         )
         for_new = new_accounts.join(current, KEY, "left").select(
             "account_id", F.coalesce(F.col("w.channel"), F.lit(self.sentinel)).alias("channel"))
         for_changed = prior_a.join(changed, KEY, "inner").select("account_id", F.col("w.channel").alias("channel"))
         self.attribution.write(for_new.unionByName(for_changed).distinct(), batch_id)
+        events.unpersist()
 
     def result(self, spark) -> DataFrame:
         return self.attribution.current(spark, ["account_id"], ATTRIBUTION_COLUMNS)
