@@ -264,6 +264,11 @@ def channel_overdue_by_cohort(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC
     return RP.channel_overdue_by_cohort(Sources(spark, source_dir, spec).rows(with_channel=True), spec)
 
 
+def cohort_mix_shift(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Month-over-month change in each policy's share of the cohort's eligible conversions."""
+    return RP.cohort_mix_shift(Sources(spark, source_dir, spec).rows())
+
+
 def cohort_size_trend(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     """Month-over-month change in eligible conversions per segment."""
     return RP.cohort_size_trend(Sources(spark, source_dir, spec).rows())

@@ -137,6 +137,31 @@ def cohort_size_trend(rows: DataFrame) -> DataFrame:
     return joined.select("segment", "cohort", "n_accounts", "prev_n_accounts", change.alias("change_pct"))
 
 
+def cohort_mix_shift(rows: DataFrame) -> DataFrame:
+    """Each policy's share of its cohort's eligible rows and the change from the month before.
+
+    ``share_pct`` is 100 x policy rows / all eligible rows of the cohort (1
+    decimal); ``prev_share_pct`` is the same policy's share in the previous
+    calendar month (NULL when the policy had no rows there); ``change_pp`` is
+    the difference of the two rounded shares. The self-join runs on the small
+    (cohort, policy) aggregate.
+    """
+    totals = rows.groupBy("cohort").agg(F.count(F.lit(1)).alias("_total"))
+    counts = rows.where(F.col("policy").isNotNull()).groupBy("cohort", "policy").agg(
+        F.count(F.lit(1)).alias("n_accounts"))
+    shares = counts.join(totals, "cohort").select(
+        "cohort", "policy", "n_accounts", pct_rounded("n_accounts", "_total", 1).alias("share_pct"))
+    prev = shares.select(F.col("cohort").alias("_prev_cohort"), F.col("policy").alias("_policy"),
+                         F.col("share_pct").alias("prev_share_pct"))
+    joined = shares.join(
+        prev, (previous_cohort(shares["cohort"]) == prev["_prev_cohort"]) & (shares["policy"] == prev["_policy"]),
+        "left")
+    return joined.select(
+        "cohort", "policy", "n_accounts", "share_pct", "prev_share_pct",
+        F.round(F.col("share_pct") - F.col("prev_share_pct"), 1).alias("change_pp"),
+    )
+
+
 def policy_overdue_ranking(policy_mart: DataFrame, k: int = 3) -> DataFrame:
     w = Window.partitionBy("cohort").orderBy(F.desc("overdue30"), F.asc("segment"), F.asc("policy"))
     ranked = policy_mart.where(F.col("overdue30").isNotNull()).withColumn("rank", F.row_number().over(w))
