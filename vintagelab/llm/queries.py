@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vintagelab.llm import contamination, licenses, neardup, pieces, repeats, topk, toxicity, urls
+from vintagelab.llm import contamination, licenses, neardup, perplexity, pieces, privacy, repeats, topk, toxicity, urls
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,13 @@ def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document as ids of a SentencePiece vocabulary."""
     return pieces.encoded_corpus(_table(spark, source_dir, "documents"), piece_model())
+
+
+def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """log10 probabilities of every document under an n-gram model of the corpus."""
+    return perplexity.perplexity_report(_table(spark, source_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document, with the terms that reveal it."""
+    return privacy.privacy_report(_table(spark, source_dir, "documents"))
