@@ -33,8 +33,8 @@ from vintagelab.llm.text import MIX, per_text, space_words, window_hashes, word_
 SHINGLE = 3
 SIMILARITY = 90  # per cent
 BAND_GROWTH = 1.4
-TILE_SETS = 2000
-TILE_SHINGLES = 400_000
+TILE_SETS = 8000
+TILE_SHINGLES = 2_000_000
 BITS_PER_SHINGLE = 8
 MOST_BITS = 1 << 14
 

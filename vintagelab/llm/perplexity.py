@@ -27,7 +27,7 @@ SLICE_BYTES = 1 << 19
 BITS_PER_ENTRY = 8
 PROBES = 3
 PAIR_WEIGHT = 0.6
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 2000
 END = b"\n"  # no word holds white space, so this can't be one
 ONE = np.uint64(1)
 
@@ -48,8 +48,8 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
     def run(batches):
         for whole in batches:
-            for start in range(0, whole.num_rows, TEXTS_AT_ONCE * 4):
-                words = [tokens(t.as_py()) for t in whole.slice(start, TEXTS_AT_ONCE * 4).column(0)]
+            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                words = [tokens(t.as_py()) for t in whole.slice(start, TEXTS_AT_ONCE).column(0)]
                 keys, counts = np.unique(np.concatenate(words + [pairs(w) for w in words]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
@@ -98,33 +98,40 @@ def build_filter(counts: DataFrame) -> np.ndarray:
 
 def estimate(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Approximate counts: the middle of the last level found, 0 if even the first is missing."""
-    found, left, q = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
+    distinct, where = np.unique(keys, return_inverse=True)
+    found, left, q = np.zeros(len(distinct), np.int64), np.arange(len(distinct)), 1
     while len(left):
-        places = bits_of(keys[left], q)
-        there = np.ones(len(left), bool)
-        for p in places:
-            there &= (held[p >> np.uint64(3)] >> (p & np.uint64(7)).astype(np.uint8)) & 1 == 1
-        left = left[there]
+        places = bits_of(distinct[left], q)
+        for k in range(PROBES):
+            there = (held[places[k] >> np.uint64(3)] >> (places[k] & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            left, places = left[there], places[:, there]
         found[left] = q
         q += 1
-    return np.where(found > 0, 1.5 * 2.0 ** (found - 1) - 0.5 * (found == 1), 0.0)
+    return np.where(found > 0, 1.5 * 2.0 ** (found - 1) - 0.5 * (found == 1), 0.0)[where]
 
 
 def scorer(held: np.ndarray, common: np.ndarray, common_counts: np.ndarray, total: int, distinct: int):
-    """A function from a text to its scores and to its words that aren't among the common ones."""
+    """A function from texts to their scores and to their words that aren't among the common ones."""
     room = total + 0.5 * (distinct + 1)
-
-    def score(text: bytes | None):
-        words = tokens(text)
-        at = np.minimum(np.searchsorted(common, words), max(0, len(common) - 1))
-        known = common[at] == words if len(common) else np.zeros(len(words), bool)
-        base = np.log10((common_counts[at[known]] + 0.5) / room).sum() if known.any() else 0.0
+    common_scores = np.log10((common_counts + 0.5) / room)
+
+    def score(texts: list[bytes | None]):
+        by_text = [tokens(t) for t in texts]
+        words, sizes = np.concatenate(by_text), np.array([len(w) for w in by_text])
+        first = np.cumsum(sizes) - sizes
+        known, base = np.zeros(len(words), bool), np.zeros(len(words))
+        if len(common):
+            at = np.minimum(np.searchsorted(common, words), len(common) - 1)
+            known = common[at] == words
+            base[known] = common_scores[at[known]]
         single = estimate(held, words)
         alone = (single + 0.5) / room
         after = np.concatenate(([0.0], estimate(held, pairs(words)) / np.maximum(single[:-1], 1)))
-        chance = np.where(after > 0, PAIR_WEIGHT * np.minimum(after, 1) + (1 - PAIR_WEIGHT) * alone, alone * (1 - PAIR_WEIGHT))
-        chance[0] = alone[0]
-        return len(words), int(known.sum()), float(base), float(np.log10(chance).sum()), words[~known].view(np.int64)
+        chance = (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * np.minimum(after, 1)
+        chance[first] = alone[first]
+        n_common = np.add.reduceat(known.astype(np.int64), first)
+        rare = np.split(words[~known].view(np.int64), np.cumsum(sizes - n_common)[:-1])
+        return sizes, n_common, np.add.reduceat(base, first), np.add.reduceat(np.log10(chance), first), rare
 
     return score
 
@@ -150,7 +157,7 @@ def score_texts(documents: DataFrame, training: DataFrame, text: str = "text") -
 
     texts = documents.select("doc_id", F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     fields = "n_tokens long, n_common long, common_score double, score double, rare array<long>"
-    found = stored(per_text(texts, ["doc_id", "text_key"], lambda: scorer(*shared.value), fields).select("row.*", "result.*"), "scored_texts")
+    found = stored(per_text(texts, ["doc_id", "text_key"], lambda: scorer(*shared.value), fields, together=True).select("row.*", "result.*"), "scored_texts")
     room = F.lit(float(total + 0.5 * (distinct + 1)))
     rare = found.select("doc_id", "text_key", F.explode("rare").alias("key")).join(words, "key", "left")
     n = F.coalesce("n", F.lit(0))

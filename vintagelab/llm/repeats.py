@@ -56,8 +56,9 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     Rows repeated under one id count as one document and are judged alike.
     """
     texts = documents.select("doc_id", F.col(text).cast("binary").alias("text"))
-    shown = stored(per_text(texts, ["doc_id"], lambda: show, "windows array<long>").select("row.doc_id", "result.windows"), "shown_windows")
-    short = shown.filter("doc_id IS NOT NULL").select("doc_id", F.explode("windows").alias("window"))
+    # Read twice rather than stored: the windows would take half as much room as the texts.
+    shown = per_text(texts.filter("doc_id IS NOT NULL"), ["doc_id"], lambda: show, "windows array<long>")
+    short = shown.select("row.doc_id", F.explode("result.windows").alias("window"))
     repeated = short.join(repeated_from(short, "repeated_short_windows"), "window").groupBy("doc_id").agg(F.collect_set("window").alias("repeated"))
 
     candidates = per_text(texts.join(repeated, "doc_id"), ["doc_id"], lambda: extend, "starts array<int>, hashes array<long>", also=("repeated",))
