@@ -7,8 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from vintagelab import jobs
+from vintagelab.context import Sources
 from vintagelab.functions.calendar import partial_cohorts
 from vintagelab.functions.rules import Rule, word_regex
+from vintagelab.plans import models
+from vintagelab.sources import store
+from vintagelab.spec import DEFAULT_SPEC
 
 from tests.fixtures import write_tables
 
@@ -111,3 +115,26 @@ def test_rule_examples_on_the_real_rule_table(spark, sf0001):
 def test_rule_order_uses_rank_not_table_order():
     r = Rule(2, "b", (("equals", "x"),))
     assert r.order == 2
+
+
+def test_a_second_run_replaces_the_stored_mart(spark, sf0001):
+    root = f"{store.workspace(spark)}/marts"
+    first = jobs.mart_macro(spark, sf0001)
+    before = store.latest_path(spark, root, "mart_macro")
+    second = jobs.mart_macro(spark, sf0001)
+    assert store.latest_path(spark, root, "mart_macro") != before
+    stored = store.read_latest(spark, root, "mart_macro")
+    assert sorted(stored.collect()) == sorted(second.collect()) == sorted(first.collect())
+
+
+def test_clusters_converge_from_a_low_iteration_limit(spark, sf0001):
+    src = Sources(spark, sf0001, DEFAULT_SPEC)
+    low = models.utilization_curve_clusters(src.accounts, DEFAULT_SPEC, iterations=2)
+    high = models.utilization_curve_clusters(src.accounts, DEFAULT_SPEC)
+    assert sorted(low.collect()) == sorted(high.collect())
+
+
+def test_usable_accounts_are_stored(spark, sf0001):
+    status = jobs.validate_card_accounts(spark, sf0001)
+    usable = store.read_latest(spark, f"{store.workspace(spark)}/tables", "card_accounts_usable")
+    assert {r.account_id for r in usable.collect()} == {r.account_id for r in status.where("status = 'ok'").collect()}

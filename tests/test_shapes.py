@@ -195,7 +195,7 @@ def _plan(df):
 
 
 def test_marts_plan_pushes_filters_and_stays_in_the_jvm(spark, sf001):
-    plan = _plan(jobs.mart_channel_pairs(spark, sf001))
+    plan = _plan(jobs.build_mart(spark, sf001, "mart_channel_pairs"))
     assert "GreaterThanOrEqual(converted_at,2025-04-01T00:00)" in plan
     assert "GreaterThan(credit_limit,0.00)" in plan
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):

@@ -65,6 +65,7 @@ def pct_rounded_sql(num: str, den: str, digits: int) -> str:
     ``num`` and ``den`` are SQL expressions of integer or decimal type. NULL
     when either is NULL or ``den`` is zero. The quotient is an exact integer
     division (``div``), so no floating point is involved before the final value.
+    Adding zero at the end turns a negative zero into a plain one.
     """
     scale = 10 ** digits
     a = f"abs(CAST({num} AS DECIMAL(38,4)))"
@@ -72,7 +73,7 @@ def pct_rounded_sql(num: str, den: str, digits: int) -> str:
     whole = f"(({a} * {200 * scale} + {b}) div ({b} * 2))"
     sign = f"CASE WHEN ({num} < 0) <> ({den} < 0) THEN -1.0D ELSE 1.0D END"
     return (f"CASE WHEN {num} IS NULL OR {den} IS NULL OR {den} = 0 THEN CAST(NULL AS DOUBLE) "
-            f"ELSE {sign} * CAST({whole} AS DOUBLE) / {float(scale)}D END")
+            f"ELSE {sign} * CAST({whole} AS DOUBLE) / {float(scale)}D + 0.0D END")
 
 
 def pct_rounded(num: str, den: str, digits: int) -> Column:

@@ -31,7 +31,8 @@ from vintagelab.sources import store
 from vintagelab.spec import DEFAULT_SPEC, CohortSpec
 
 
-def _mart(spark: SparkSession, source_dir: str, name: str, spec: CohortSpec) -> DataFrame:
+def build_mart(spark: SparkSession, source_dir: str, name: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """A mart by name, computed from the source tables and not stored."""
     src = Sources(spark, source_dir, spec)
     grain = M.cell_grain([name], spec)
     rows = src.rows(with_channel="channel" in grain)
@@ -39,39 +40,46 @@ def _mart(spark: SparkSession, source_dir: str, name: str, spec: CohortSpec) ->
     return M.MART_BUILDERS[name](cells, spec)
 
 
+def _stored_mart(spark: SparkSession, source_dir: str, name: str, spec: CohortSpec) -> DataFrame:
+    """Replace the stored mart with a new version in reading order, and return that version."""
+    mart = build_mart(spark, source_dir, name, spec)
+    keys = [column for column, kind in mart.dtypes if kind == "string"]
+    return spark.read.parquet(store.write_version(M.ordered(mart, keys), f"{store.workspace(spark)}/marts", name))
+
+
 def mart_macro(spark: SparkSession, source_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Portfolio utilization curve, high-utilization rates and 30-day overdue per cohort and segment."""
-    return _mart(spark, source_dir, "mart_macro", spec)
+    return _stored_mart(spark, source_dir, "mart_macro", spec)
 
 
 def mart_policy(spark: SparkSession, source_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Utilization, high-utilization, instant share and overdue per cohort, segment and policy."""
-    return _mart(spark, source_dir, "mart_policy", spec)
+    return _stored_mart(spark, source_dir, "mart_policy", spec)
 
 
 def mart_policy_dims(spark: SparkSession, source_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Standard measures per segment and policy, by each customer dimension's values."""
-    return _mart(spark, source_dir, "mart_policy_dims", spec)
+    return _stored_mart(spark, source_dir, "mart_policy_dims", spec)
 
 
 def mart_policy_pairs(spark: SparkSession, source_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Standard measures per segment and policy, by every pair of customer dimensions."""
-    return _mart(spark, source_dir, "mart_policy_pairs", spec)
+    return _stored_mart(spark, source_dir, "mart_policy_pairs", spec)
 
 
 def mart_policy_channel(spark: SparkSession, source_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Standard measures per segment, policy and same-day acquisition channel."""
-    return _mart(spark, source_dir, "mart_policy_channel", spec)
+    return _stored_mart(spark, source_dir, "mart_policy_channel", spec)
 
 
 def mart_channel_dims(spark: SparkSession, source_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Standard measures per segment and channel by each dimension, all eligible accounts."""
-    return _mart(spark, source_dir, "mart_channel_dims", spec)
+    return _stored_mart(spark, source_dir, "mart_channel_dims", spec)
 
 
 def mart_channel_pairs(spark: SparkSession, source_dir: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """Standard measures per segment and channel by every dimension pair, all eligible accounts."""
-    return _mart(spark, source_dir, "mart_channel_pairs", spec)
+    return _stored_mart(spark, source_dir, "mart_channel_pairs", spec)
 
 
 # ---------------------------------------------------------------- account level
@@ -159,13 +167,14 @@ def dedupe_card_accounts(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
 
 
 def validate_card_accounts(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
-    """Sort accounts into usable ('ok') or quarantined with a reason; stores the quarantine."""
+    """Sort accounts into usable ('ok') or quarantined with a reason; stores both parts."""
     src = Sources(spark, source_dir, spec)
     status = A.account_status(src.accounts, spec)
     root = f"{store.workspace(spark)}/tables"
     path = store.write_version(status, root, "card_accounts_status")
     stored = spark.read.parquet(path)
     store.write_version(stored.where(F.col("status") != "ok"), root, "card_accounts_quarantine")
+    store.write_version(usable_card_accounts(spark, source_dir, spec), root, "card_accounts_usable")
     return stored
 
 
@@ -251,12 +260,12 @@ def channel_mix_by_cohort(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
 
 def utilization_curve_long(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     """The macro utilization curve in long form, one row per horizon."""
-    return RP.utilization_curve_long(mart_macro(spark, source_dir, spec), spec)
+    return RP.utilization_curve_long(build_mart(spark, source_dir, "mart_macro", spec), spec)
 
 
 def policy_utilization_curve_long(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     """The policy mart's utilization curve in long form, one row per horizon."""
-    return RP.policy_utilization_curve_long(mart_policy(spark, source_dir, spec), spec)
+    return RP.policy_utilization_curve_long(build_mart(spark, source_dir, "mart_policy", spec), spec)
 
 
 def channel_overdue_by_cohort(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
@@ -276,7 +285,7 @@ def cohort_size_trend(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
 
 def policy_overdue_ranking(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, k: int = 3):
     """Top segment-policy groups by 30-day overdue ratio per cohort."""
-    return RP.policy_overdue_ranking(mart_policy(spark, source_dir, spec), k)
+    return RP.policy_overdue_ranking(build_mart(spark, source_dir, "mart_policy", spec), k)
 
 
 def partial_cohorts_calendar(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, as_of: dt.date = AS_OF):
@@ -328,42 +337,42 @@ def approx_utilization_quantiles(spark, source_dir, spec: CohortSpec = DEFAULT_S
 
 def nest_policy(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, as_of: dt.date = AS_OF):
     """Policy section: policy mart rows with the partial-cohort flag."""
-    return N.nest_policy(mart_policy(spark, source_dir, spec), as_of, spec.partial_grace_day)
+    return N.nest_policy(build_mart(spark, source_dir, "mart_policy", spec), as_of, spec.partial_grace_day)
 
 
 def nest_policy_dims(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     """Dimension section: per segment, policy and cohort, dimension -> sorted cells."""
-    return N.nest_policy_dims(mart_policy_dims(spark, source_dir, spec))
+    return N.nest_policy_dims(build_mart(spark, source_dir, "mart_policy_dims", spec))
 
 
 def nest_policy_pairs(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     """Cross section: per segment, policy and cohort, ordered pair -> sorted pair cells."""
-    return N.nest_policy_pairs(mart_policy_pairs(spark, source_dir, spec))
+    return N.nest_policy_pairs(build_mart(spark, source_dir, "mart_policy_pairs", spec))
 
 
 def nest_policy_channel(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     """Channel section by policy: per segment, policy and cohort, sorted channel cells."""
-    return N.nest_policy_channel(mart_policy_channel(spark, source_dir, spec))
+    return N.nest_policy_channel(build_mart(spark, source_dir, "mart_policy_channel", spec))
 
 
 def nest_channel_dims(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     """Channel-dimension section: per channel, cohort and segment, dimension -> sorted cells."""
-    return N.nest_channel_dims(mart_channel_dims(spark, source_dir, spec))
+    return N.nest_channel_dims(build_mart(spark, source_dir, "mart_channel_dims", spec))
 
 
 def nest_channel_pairs(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     """Channel-cross section: per channel, cohort and segment, ordered pair -> pair cells."""
-    return N.nest_channel_pairs(mart_channel_pairs(spark, source_dir, spec))
+    return N.nest_channel_pairs(build_mart(spark, source_dir, "mart_channel_pairs", spec))
 
 
 def nest_macro(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     """Macro section: per segment, cohort -> portfolio measures."""
-    return N.nest_macro(mart_macro(spark, source_dir, spec))
+    return N.nest_macro(build_mart(spark, source_dir, "mart_macro", spec))
 
 
 def mirrored_policy_pairs(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     """Every policy pair cell in both orientations."""
-    return mirror_pairs(mart_policy_pairs(spark, source_dir, spec))
+    return mirror_pairs(build_mart(spark, source_dir, "mart_policy_pairs", spec))
 
 
 def policy_dims_with_channel(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
@@ -372,6 +381,8 @@ def policy_dims_with_channel(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC)
     cells = M.build_cells(src.rows(with_channel=True),
                           M.cell_grain(["mart_policy_dims", "mart_policy_channel"], spec),
                           M.MART_MEASURES["mart_policy_dims"], spec)
+    # Stored, so that both marts roll up the same cells without another scan.
+    cells = spark.read.parquet(store.write_version(cells, f"{store.workspace(spark)}/tables", "policy_dims_cells"))
     dims = M.mart_policy_dims(cells, spec)
     channel = M.mart_policy_channel(cells, spec)
     return add_dimension(dims, channel, spec.channel_dimension, "channel")
@@ -379,7 +390,7 @@ def policy_dims_with_channel(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC)
 
 def policy_cohort_list(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
     """Sorted distinct cohorts of the policy mart for the cohort selector."""
-    return N.distinct_cohorts(mart_policy(spark, source_dir, spec))
+    return N.distinct_cohorts(build_mart(spark, source_dir, "mart_policy", spec))
 
 
 # ---------------------------------------------------------------- refresh and export
@@ -406,6 +417,7 @@ def export_dashboard_json(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, as
     RF.refresh_marts(src, f"{ws}/marts")
     marts = RF.read_marts(spark, f"{ws}/marts")
     docs = X.section_documents(X.nested_sections(marts, as_of, spec.partial_grace_day))
+    docs = spark.read.parquet(store.write_version(docs, f"{ws}/tables", "dashboard_documents"))
     X.export_json(docs, f"{ws}/export")
     return docs.drop("line")
 

@@ -141,11 +141,14 @@ MART_BUILDERS = {
 
 # Finest grain each mart needs from the cells.
 NEEDS_CHANNEL = {"mart_policy_channel", "mart_channel_dims", "mart_channel_pairs"}
+NEEDS_POLICY = {"mart_policy", "mart_policy_dims", "mart_policy_pairs", "mart_policy_channel"}
 NEEDS_DIMS = {"mart_policy_dims", "mart_policy_pairs", "mart_channel_dims", "mart_channel_pairs"}
 
 
 def cell_grain(marts, spec: CohortSpec) -> list[str]:
-    grain = ["cohort", "segment", "policy"]
+    grain = ["cohort", "segment"]
+    if any(m in NEEDS_POLICY for m in marts):
+        grain.append("policy")
     if any(m in NEEDS_CHANNEL for m in marts):
         grain.append("channel")
     if any(m in NEEDS_DIMS for m in marts):

@@ -124,14 +124,18 @@ def utilization_d30_nowcast(accounts: DataFrame, spec: CohortSpec) -> DataFrame:
     )
 
 
-def utilization_curve_clusters(accounts: DataFrame, spec: CohortSpec, k: int = 5) -> DataFrame:
+def utilization_curve_clusters(accounts: DataFrame, spec: CohortSpec, k: int = 5, iterations: int = 300) -> DataFrame:
     """k-means clusters of the five-point utilization curve, numbered by centroid day-30 utilization."""
     curve = [f"util_d{h}" for h in spec.spend_horizons]
     base = one_per_account(eligible(accounts, spec).select("account_id", *utilization_columns(spec)))
     for c in curve:
         base = base.where(F.col(c).isNotNull())
     vec = VectorAssembler(inputCols=curve, outputCol="features").transform(base)
-    model = KMeans(k=k, seed=SEED, maxIter=300, tol=0.0, initMode="k-means||").fit(vec)
+    # A run that stops at its limit hasn't converged: try again with a higher one.
+    model = KMeans(k=k, seed=SEED, maxIter=iterations, tol=0.0, initMode="k-means||").fit(vec)
+    while model.summary.numIter >= iterations:
+        iterations *= 4
+        model = KMeans(k=k, seed=SEED, maxIter=iterations, tol=0.0, initMode="k-means||").fit(vec)
     centers = model.clusterCenters()
     order = sorted(range(len(centers)), key=lambda i: (centers[i][-1], i))
     relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])

@@ -26,14 +26,15 @@ def workspace(spark: SparkSession) -> str:
     """Shared folder for job outputs and stream checkpoints, named by the cluster.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    failing that, a ``vintagelab`` folder in the session's warehouse, which a
-    cluster also places on shared storage.
+    failing that, a session on one machine uses a ``vintagelab`` folder in its
+    warehouse. A cluster must name the folder: its machines would otherwise each
+    write to their own disk.
     """
     value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if value:
         return value.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not warehouse:
+    if not warehouse or not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return warehouse.rstrip("/") + "/vintagelab"
 
@@ -44,6 +45,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
 def committed_versions(spark: SparkSession, table_root: str) -> list[str]:
     fs, p = _fs(spark, table_root)
     if not fs.exists(p):

@@ -8,11 +8,12 @@ current content of a keyed table is, per key, the row of the highest batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vintagelab.sources import store
+
 
 class BatchLog:
     def __init__(self, root: str):
@@ -33,10 +34,9 @@ class BatchLog:
         Reading only earlier batches makes a re-run of a batch see exactly what
         its first run saw.
         """
-        try:
-            log = spark.read.parquet(self.root)
-        except AnalysisException:
+        if not store.exists(spark, self.root):
             return spark.createDataFrame([], schema)
+        log = spark.read.schema(T.StructType([*schema, T.StructField("batch_id", T.LongType())])).parquet(self.root)
         return log.where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
 
     def rows(self, spark: SparkSession, columns) -> DataFrame:
