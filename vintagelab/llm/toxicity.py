@@ -12,16 +12,15 @@ every whole text.
 
 from __future__ import annotations
 
-from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagelab.llm.text import per_text, plain_words
+from vintagelab.llm.text import among, per_text, plain_words, word_hashes
 
-SAMPLE_ROWS = 10_000
+SAMPLE_ROWS = 8_000
 FEATURES = 1_000
 THRESHOLD = 0.3
 PREFIXES = (4, 5, 6)
@@ -50,8 +49,10 @@ def features_of(word: bytes) -> list[bytes]:
     return [word, *(word[:n] + b"*" for n in PREFIXES if len(word) >= n)]
 
 
-def feature_set(words: set[bytes]) -> set[bytes]:
-    return {f for w in words for f in features_of(w)}
+def features(words: set[bytes]) -> tuple[list[bytes], np.ndarray]:
+    """All features of some words, and their hashes."""
+    names = [f for w in words for f in features_of(w)]
+    return names, word_hashes(names)
 
 
 class Model(NamedTuple):
@@ -64,19 +65,18 @@ class Model(NamedTuple):
         return (float(1 / (1 + np.exp(-self.intercept - sum(self.weights[f] for f in sorted(present))))),)
 
 
-def choose_features(sets: list[set[bytes]], labels: np.ndarray, always: set[bytes], size: int) -> list[bytes]:
-    """The features whose presence differs most between the classes, in standard errors, and ``always``."""
-    toxic, clean = Counter(), Counter()
-    for found, label in zip(sets, labels):
-        (toxic if label else clean).update(found)
-    n1, n0 = max(1, labels.sum()), max(1, (1 - labels).sum())
-
-    def strength(f: bytes) -> float:
-        pooled = (toxic[f] + clean[f] + 1) / (n1 + n0 + 2)
-        return abs(toxic[f] / n1 - clean[f] / n0) / (pooled * (1 - pooled) * (1 / n1 + 1 / n0)) ** 0.5
-
-    seen = [f for f in toxic.keys() | clean.keys() if toxic[f] + clean[f] >= 3 and f not in always]
-    return sorted(always & (toxic.keys() | clean.keys())) + sorted(seen, key=lambda f: (-strength(f), f))[:size]
+def choose_features(found: list[np.ndarray], labels: np.ndarray, always: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the features whose presence differs most between the classes, in standard errors, and ``always``."""
+    keys, total = np.unique(np.concatenate(found), return_counts=True)
+    toxic_keys, counts = np.unique(np.concatenate([f for f, label in zip(found, labels) if label]), return_counts=True)
+    toxic = np.zeros(len(keys))
+    toxic[np.searchsorted(keys, toxic_keys)] = counts
+    n1, n0 = labels.sum(), (1 - labels).sum()
+    pooled = (total + 1) / (n1 + n0 + 2)
+    strength = np.abs(toxic / n1 - (total - toxic) / n0) / np.sqrt(pooled * np.maximum(1 - pooled, 1e-9) * (1 / n1 + 1 / n0))
+    strength[total < 3] = 0
+    best = np.argsort(-strength, kind="stable")[:size]
+    return np.union1d(keys[best[strength[best] > 0]], np.intersect1d(keys, always))
 
 
 def largest_square(x: np.ndarray, rounds: int = 30) -> float:
@@ -101,20 +101,24 @@ def fit(texts: list[bytes | None], labels: list[int], groups=GROUPS, penalty: fl
     if not 0 < y.sum() < len(y):
         return model
     other = swaps(groups)
-    words = [set(plain_words(t)) for t in texts]
-    always = {f for w in other for f in features_of(w)}
-    names = choose_features([feature_set(w) for w in words], y, always, size)
-    column = {f: k for k, f in enumerate(names)}
-
-    def matrix(sets: list[set[bytes]]) -> np.ndarray:
-        x = np.zeros((len(sets), len(names)), np.float32)
-        for i, found in enumerate(sets):
-            x[i, [column[f] for f in feature_set(found) if f in column]] = 1
+    # One text's words are held at a time, and hashes take a tenth of the memory that names would.
+    chosen = choose_features([np.unique(features(set(plain_words(t)))[1]) for t in texts], y, features(set(other))[1], size)
+    names = [b""] * len(chosen)
+
+    def matrix(rows: list[int], swapped: bool = False) -> np.ndarray:
+        x = np.zeros((len(rows), len(chosen)), np.float32)
+        for i, row in enumerate(rows):
+            found = plain_words(texts[row])
+            present, hashes = features({other.get(w, w) for w in found} if swapped else set(found))
+            for k in np.flatnonzero(among(hashes, chosen)).tolist():
+                column = int(np.searchsorted(chosen, hashes[k]))
+                x[i, column] = 1
+                names[column] = present[k]
         return x
 
-    x = matrix(words)
-    named = [i for i, w in enumerate(words) if not w.isdisjoint(other)]
-    change = matrix([{other.get(v, v) for v in words[i]} for i in named]) - x[named]
+    x = matrix(list(range(len(texts))))
+    named = [i for i, t in enumerate(texts) if not other.keys().isdisjoint(plain_words(t))]
+    change = matrix(named, swapped=True) - x[named]
     w, b = np.zeros(len(names), np.float32), model.intercept
     ahead, ahead_b = w, b
     # Steps as long as the curvature of the loss allows.
