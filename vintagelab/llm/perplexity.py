@@ -91,7 +91,7 @@ def build_filter(counts: DataFrame) -> np.ndarray:
     part = F.pmod(F.shiftrightunsigned("key", 32), F.lit(FILTER_SLICES)).cast("int")
     entries = counts.select("key", level(F.col("n")).alias("level"), part.alias("slice")).filter(F.col("level") >= lowest)
     whole = np.zeros((FILTER_SLICES, SLICE_BYTES), np.uint8)
-    for row in entries.groupBy("slice").applyInArrow(fill_slice, "slice int, bits binary").toLocalIterator():
+    for row in entries.groupBy("slice").applyInArrow(fill_slice, "slice int, bits binary").collect():  # as large as the filter
         whole[row.slice] = np.frombuffer(row.bits, np.uint8)
     return whole.ravel()
 
