@@ -104,34 +104,35 @@ def test_repeats_go_where_an_earlier_document_has_them(texts, documents):
         assert r.kept.decode() == " ".join(x for k, x in enumerate(w) if k not in gone)
 
 
-def groups_of(texts):
+def groups_of(texts, length, similarity):
     sets = {}
     for i, t in texts.items():
         w = (t or "").lower().split()
-        sets[i] = {tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} if w else set()
+        sets[i] = {tuple(w[k : k + length]) for k in range(max(1, len(w) - length + 1))} if w else set()
     label = {i: i for i in texts}
     for _ in texts:
         for i in texts:
             for j in texts:
-                if sets[i] and 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]):
+                if sets[i] and 100 * len(sets[i] & sets[j]) >= similarity * len(sets[i] | sets[j]):
                     label[i] = min(label[i], label[j])
     return {i: (len(sets[i]), label[i]) for i in texts}
 
 
-@pytest.mark.parametrize("tile", [5, 8000])
-def test_near_copies_lose_no_link(texts, documents, monkeypatch, tile):
+@pytest.mark.parametrize(("tile", "length", "similarity"), [(5, 3, 90), (8000, 3, 90), (3, 5, 80)])
+def test_near_copies_lose_no_link(texts, documents, monkeypatch, tile, length, similarity):
     monkeypatch.setattr(neardup, "TILE_SETS", tile)
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.link_near_copies(documents).collect()}
-    assert found == groups_of(texts)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in neardup.link_near_copies(documents, length=length, similarity=similarity).collect()}
+    assert found == groups_of(texts, length, similarity)
 
 
-def test_linked_sets_share_a_segment():
+@pytest.mark.parametrize("similarity", [80, 90])
+def test_linked_sets_share_a_segment(similarity):
     draw = np.random.default_rng(5)
     for size in (*range(9, 60), 200, 3000):
         left = np.unique(draw.integers(0, 2**63, size).astype(np.uint64))
-        changes = neardup.most_different(len(left)) // 2
+        changes = neardup.most_different(len(left), similarity) // 2
         right = np.unique(np.concatenate((left[changes:], draw.integers(0, 2**63, changes).astype(np.uint64))))
-        assert set(neardup.segment_keys(left).tolist()) & set(neardup.segment_keys(right).tolist())
+        assert set(neardup.segment_keys(left, similarity).tolist()) & set(neardup.segment_keys(right, similarity).tolist())
 
 
 def test_components_of_a_long_chain(spark):

@@ -1,7 +1,7 @@
-"""Similarity join of documents on word 3-shingles, without losing a link.
+"""Similarity join of documents on word shingles, without losing a link.
 
-Two documents link when their shingle sets have a Jaccard similarity of at least
-0.9. The join narrows down in four steps, each of which keeps every link:
+Two documents link when the Jaccard similarity of their shingle sets reaches a
+threshold. The join narrows down in steps, each of which keeps every link:
 
 1. Documents with equal sets are one node, represented by the smallest id.
 2. Sets are put into size bands. Two linked sets of a band differ in at most
@@ -9,11 +9,15 @@ Two documents link when their shingle sets have a Jaccard similarity of at least
    the same shingles in both. The hash of a segment's content is a join key; a
    passage that many documents share doesn't make a key frequent, because the
    rest of the segment differs. Sets that share keys form families.
-3. Each family and size band is cut into tiles of bounded size. Within a tile,
+3. Each family and size band is dealt into tiles of bounded size. Within a tile,
    bit counts of hashed bitmaps bound the overlap of two sets from above.
 4. Pairs within the bound are decided by intersecting the sorted sets. Pairs that
-   links already connect within the tile are passed over, so a large group of
-   near copies yields about as many links as it has members.
+   links already connect are passed over, so a large group of near copies yields
+   about as many links as it has members.
+
+A family that needs several tiles is dealt anew once: every tile then holds members
+of all groups found so far, which join. Its largest group need not be compared
+within itself any more. Only the sets outside it meet the whole family.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagelab.llm.components import components
@@ -32,6 +36,8 @@ from vintagelab.llm.text import MIX, per_text, space_words, window_hashes, word_
 
 SHINGLE = 3
 SIMILARITY = 90  # per cent
+DEALS = 2
+AHEAD = 32
 BAND_GROWTH = 1.4
 TILE_SETS = 8000
 TILE_SHINGLES = 2_000_000
@@ -39,10 +45,10 @@ BITS_PER_SHINGLE = 8
 MOST_BITS = 1 << 14
 
 
-def shingle_set(text: bytes | None) -> np.ndarray:
+def shingle_set(text: bytes | None, length: int = SHINGLE) -> np.ndarray:
     """Ascending hashes of the distinct shingles; a shorter text is one shingle, an empty one has none."""
     hashes = word_hashes(space_words(text))
-    return np.unique(window_hashes(hashes, min(SHINGLE, len(hashes)))) if len(hashes) else hashes
+    return np.unique(window_hashes(hashes, min(length, len(hashes)))) if len(hashes) else hashes
 
 
 @lru_cache(maxsize=1)
@@ -53,24 +59,24 @@ def band_starts() -> np.ndarray:
     return np.array(starts)
 
 
-def bands_of(size: int) -> list[int]:
+def bands_of(size: int, similarity: int = SIMILARITY) -> list[int]:
     """A set's own band, and the next one if a linked set can be that large."""
     own = int(np.searchsorted(band_starts(), size, "right")) - 1
-    return [own, own + 1] if 100 * size >= SIMILARITY * band_starts()[own + 1] else [own]
+    return [own, own + 1] if 100 * size >= similarity * band_starts()[own + 1] else [own]
 
 
-def most_different(size: int) -> int:
+def most_different(size: int, similarity: int = SIMILARITY) -> int:
     """Largest number of shingles by which two linked sets of up to ``size`` shingles can differ."""
-    return 2 * size * (100 - SIMILARITY) // (100 + SIMILARITY)
+    return 2 * size * (100 - similarity) // (100 + similarity)
 
 
-def segment_keys(shingles: np.ndarray) -> np.ndarray:
+def segment_keys(shingles: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
     """Hashes of the set's content in every segment of its bands."""
     mixed = (shingles ^ (shingles >> np.uint64(32))) * MIX
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)))
     keys = []
-    for band in bands_of(len(shingles)):
-        segments = most_different(int(band_starts()[band + 1]) - 1) + 1
+    for band in bands_of(len(shingles), similarity):
+        segments = most_different(int(band_starts()[band + 1]) - 1, similarity) + 1
         inner = np.arange(1, segments, dtype=np.uint64) * np.uint64((2**64 - 1) // segments)
         at = np.concatenate(([0], np.searchsorted(shingles, inner), [len(shingles)]))
         content = sums[at[1:]] - sums[at[:-1]]
@@ -80,101 +86,167 @@ def segment_keys(shingles: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def describe(text: bytes | None):
-    """Size of a text's shingle set, a hash of the set, and its segment keys."""
-    shingles = shingle_set(text)
-    if not len(shingles):
-        return 0, None, []
-    same = int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
-    return len(shingles), same, segment_keys(shingles).view(np.int64)
+def hash_of_set(shingles: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
+def describer(length: int, similarity: int):
+    """A function from a text to its set's size and hash, the set's size bands and its segment keys."""
+
+    def describe(text: bytes | None):
+        shingles = shingle_set(text, length)
+        if not len(shingles):
+            return 0, None, [], []
+        return len(shingles), hash_of_set(shingles), bands_of(len(shingles), similarity), segment_keys(shingles, similarity).view(np.int64)
+
+    return describe
+
+
+def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of bits per set, in which each shingle marks the place of its hash."""
+    most = max(map(len, sets))
+    bits = max(64, min(MOST_BITS, 1 << (most * BITS_PER_SHINGLE - 1).bit_length()))
+    rows = np.zeros((len(sets), bits // 64), np.uint64)
+    for row, shingles in zip(rows, sets):
+        marked = np.zeros(bits, bool)
+        marked[(shingles % np.uint64(bits)).astype(np.int64)] = True
+        row[:] = np.packbits(marked).view(np.uint64)
+    return rows
 
 
-def links_in_tile(sets: list[np.ndarray], parts: np.ndarray) -> list[tuple[int, int]]:
-    """Links that connect what is linked among the sets; with two parts, only links between them count."""
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
+def links_in_tile(sets: list[np.ndarray], parts: np.ndarray, groups: np.ndarray, similarity: int = SIMILARITY) -> list[tuple[int, int]]:
+    """Links that connect what is linked among sets of different groups.
+
+    If the sets come from two parts, only links between the parts are looked for.
+    """
+    order = np.argsort([len(s) for s in sets], kind="stable")
     sets, parts = [sets[i] for i in order], parts[order]
-    sizes = np.array([len(s) for s in sets])
-    bits = min(MOST_BITS, 1 << int(sizes.max() * BITS_PER_SHINGLE - 1).bit_length())
-    bitmap = np.zeros((len(sets), max(64, bits)), bool)
-    for i, s in enumerate(sets):
-        bitmap[i, (s % np.uint64(bits)).astype(np.int64)] = True
-    bitmap = np.packbits(bitmap, axis=1).view(np.uint64)
-    across = parts.min() != parts.max()
-    group, found = np.arange(len(sets)), []
+    group = np.unique(groups[order], return_inverse=True)[1]
+    sizes, marks = np.array([len(s) for s in sets]), bitmaps(sets)
+    across, found = parts.min() != parts.max(), []
     for i in range(1, len(sets)):
-        first = int(np.searchsorted(sizes[:i], -(-SIMILARITY * sizes[i] // 100)))
-        others = np.arange(first, i)
-        others = others[(group[others] != group[i]) & ((parts[others] != parts[i]) | (not across))]
-        if not len(others):
-            continue
-        only_i = np.bitwise_count(bitmap[i] & ~bitmap[others]).sum(1, dtype=np.int64)
-        only_j = np.bitwise_count(bitmap[others] & ~bitmap[i]).sum(1, dtype=np.int64)
-        most = np.minimum(sizes[i] - only_i, sizes[others] - only_j)
-        for j in others[(100 + SIMILARITY) * most >= SIMILARITY * (sizes[i] + sizes[others])]:
-            if group[j] == group[i]:
-                continue
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= SIMILARITY * (sizes[i] + sizes[j] - common):
-                found.append((order[i], order[j]))
-                group[group == group[j]] = group[i]
+        first = int(np.searchsorted(sizes[:i], -(-similarity * sizes[i] // 100)))
+        others, ahead = np.arange(first, i)[::-1], AHEAD
+        if across:
+            others = others[parts[others] != parts[i]]
+        # A few at a time: after a link with a large group, the rest of that group is passed over.
+        while len(others := others[group[others] != group[i]]):
+            now, others, ahead = others[:ahead], others[ahead:], 2 * ahead
+            only_i = np.bitwise_count(marks[i] & ~marks[now]).sum(1, dtype=np.int64)
+            only_j = np.bitwise_count(marks[now] & ~marks[i]).sum(1, dtype=np.int64)
+            most = np.minimum(sizes[i] - only_i, sizes[now] - only_j)
+            for j in now[(100 + similarity) * most >= similarity * (sizes[i] + sizes[now])]:
+                if group[j] == group[i]:
+                    continue
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common >= similarity * (sizes[i] + sizes[j] - common):
+                    found.append((int(order[i]), int(order[j])))
+                    group[group == group[j]] = group[i]
     return found
 
 
-def compare_tile(tile: pa.Table) -> pa.Table:
-    ids = tile.column("doc_id").to_pylist()
-    sets = [np.frombuffer(s, np.uint64) for s in tile.column("shingles").to_pylist()]
-    found = links_in_tile(sets, np.array(tile.column("part").to_pylist()))
-    return pa.table({"a": pa.array([ids[i] for i, _ in found], pa.int64()), "b": pa.array([ids[j] for _, j in found], pa.int64())})
+def tile_comparer(similarity: int):
+    """A function from a tile's rows to links between the groups of its sets."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(s.as_py(), np.uint64) for s in tile.column("shingles")]
+        groups = tile.column("group").to_numpy()
+        found = np.array(links_in_tile(sets, tile.column("part").to_numpy(), groups, similarity), np.int64).reshape(-1, 2)
+        return pa.table({"a": groups[found[:, 0]], "b": groups[found[:, 1]]})
+
+    return compare
 
 
 def families(described: DataFrame) -> DataFrame:
     """Sets connected by equal segment keys: ``same`` (the set's hash) and ``label``."""
     keys = described.select("same", F.explode("keys").alias("key"))
     shared = stored(keys.groupBy("key").agg(F.min("same").alias("first"), F.max("same").alias("last")).filter("first < last").select("key", "first"), "shared_segments")
-    return components(keys.join(shared, "key").filter("same > first").select(F.col("same").alias("a"), F.col("first").alias("b")).distinct())
+    links = keys.join(shared, "key").filter("same > first").select(F.col("same").alias("a"), F.col("first").alias("b")).distinct()
+    return components(links).withColumnRenamed("node", "same")
+
+
+def parts_for(sets: Column, shingles: Column) -> Column:
+    """Number of tiles of bounded size for so many sets and shingles."""
+    return F.ceil(F.greatest(sets / TILE_SETS, shingles / TILE_SHINGLES)).cast("int")
 
 
-def tiles(described: DataFrame, originals: DataFrame) -> DataFrame:
-    """For each document of a family, the bands it is compared in and the number of parts of each."""
-    bands = F.udf(bands_of, "array<int>")
-    sizes = described.filter("same IS NOT NULL").select("doc_id", "same", "n_shingles")
-    members = originals.join(families(described).withColumnRenamed("node", "same"), "same").withColumnRenamed("original", "doc_id")
-    members = stored(members.join(sizes.drop("same"), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "label", "n_shingles", F.explode(bands("n_shingles")).alias("band")), "family_members")
-    parts = members.groupBy("label", "band").agg(F.ceil(F.greatest(F.count("*") / TILE_SETS, F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("parts"), F.count("*").alias("sets"))
-    # A document is in two bands at most.
-    return members.join(stored(parts.filter("sets > 1"), "family_parts"), ["label", "band"]).groupBy("doc_id").agg(F.collect_list(F.struct("label", "band", "parts")).alias("tiles"))
+def dealt(members: DataFrame, deal: int) -> DataFrame:
+    """Each set in one part of its family and band, chosen by a hash; after the first deal, only where there are several."""
+    sizes = members.groupBy("label", "band").agg(F.count("*").alias("sets"), parts_for(F.count("*"), F.sum("n_shingles")).alias("parts"))
+    part = F.pmod(F.xxhash64("same", F.lit(deal)), "parts").cast("int")
+    placed = members.join(sizes.filter("parts > 1" if deal else "sets > 1"), ["label", "band"]).withColumn("part", part)
+    return placed.withColumns({"low": F.col("part"), "high": F.col("part")})
 
 
-def link_near_copies(documents: DataFrame, text: str = "text") -> DataFrame:
+def outside_largest_group(members: DataFrame) -> DataFrame:
+    """Tiles in which every set outside its family's largest group meets all sets of the family.
+
+    The largest group fills the first parts and the other sets fill the rest. Two
+    parts make a tile unless both belong to the largest group.
+    """
+    groups = members.groupBy("label", "band", "group").agg(F.sum("n_shingles").alias("shingles"), F.count("*").alias("sets"))
+    whole = groups.groupBy("label", "band").agg(F.max(F.struct("shingles", "sets", "group")).alias("top"), F.sum("shingles").alias("shingles"), F.sum("sets").alias("sets"))
+    whole = whole.filter((parts_for(F.col("sets"), F.col("shingles")) > 1) & (F.col("sets") > F.col("top.sets"))).select(
+        "label",
+        "band",
+        F.col("top.group").alias("top"),
+        parts_for(F.col("top.sets"), F.col("top.shingles")).alias("inner"),
+        parts_for(F.col("sets") - F.col("top.sets"), F.col("shingles") - F.col("top.shingles")).alias("outer"),
+    )
+    number, inside = F.xxhash64("same", F.lit(DEALS)), F.col("group") == F.col("top")
+    part = F.when(inside, F.pmod(number, "inner")).otherwise(F.col("inner") + F.pmod(number, "outer")).cast("int")
+    other = F.explode(F.sequence(F.when(inside, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1))
+    placed = members.join(whole, ["label", "band"]).withColumn("part", part).withColumn("other", other)
+    return placed.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+
+
+def joined_groups(members: DataFrame, sets: DataFrame, placed: DataFrame, similarity: int) -> DataFrame:
+    """``members`` with the groups that links within the tiles of ``placed`` join."""
+    tiles = placed.select("same", "label", "band", "low", "high", "part", "group").join(sets, "same")
+    links = tiles.groupBy("label", "band", "low", "high").applyInArrow(tile_comparer(similarity), "a long, b long")
+    joined = components(links).select(F.col("node").alias("group"), F.col("label").alias("lowest"))
+    return stored(members.join(joined, "group", "left").withColumn("group", F.coalesce("lowest", "group")).drop("lowest"), "family_members")
+
+
+def link_near_copies(documents: DataFrame, text: str = "text", length: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
     """The group of near copies of every document.
 
-    Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
-    links reach. Documents without words link with nothing. Rows repeated under
-    one id are returned as often and belong to one group if their texts link.
-    Rows without an id get the group of an equal set that has one, else null.
+    Documents link when their sets of ``length``-word shingles have a Jaccard
+    similarity of at least ``similarity`` per cent (80 or more). Returns
+    ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
+    reach. Documents without words link with nothing. Rows repeated under one id
+    are returned as often and belong to one group if their texts link. Rows
+    without an id get the group of an equal set that has one, else null.
     """
-    found = per_text(documents, ["doc_id"], lambda: describe, "n_shingles long, same long, keys array<long>", text)
+    found = per_text(documents, ["doc_id"], lambda: describer(length, similarity), "n_shingles long, same long, bands array<int>, keys array<long>", text)
     described = stored(found.select("row.doc_id", "result.*"), "shingle_sets")
-    originals = stored(described.filter("same IS NOT NULL AND doc_id IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("original")), "originals")
-    compared = documents.select("doc_id", F.col(text).alias("text")).join(stored(tiles(described, originals), "tiles"), "doc_id")
-    sets = per_text(compared, ["doc_id", "tiles"], lambda: lambda t: (shingle_set(t).tobytes(),), "shingles binary")
-    dealt = sets.select("row.doc_id", F.explode("row.tiles").alias("tile"), "result.shingles").select(
-        "doc_id", "shingles", "tile.*", F.pmod(F.xxhash64("doc_id"), F.col("tile.parts")).cast("int").alias("part")
-    )
-    # A document meets each part of its family once: its own part and every other one.
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = dealt.select("label", "band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id", "shingles")
-    links = dealt.groupBy("label", "band", "low", "high").applyInArrow(compare_tile, "a long, b long")
-    groups = stored(components(links).select(F.col("node").alias("original"), "label"), "groups")
+    known = described.filter("same IS NOT NULL AND doc_id IS NOT NULL")
+    originals = stored(known.groupBy("same").agg(F.min("doc_id").alias("original"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "originals")
+    members = originals.join(families(known), "same").select("same", "label", "n_shingles", F.explode("bands").alias("band"), F.col("original").alias("group"))
+    members = stored(members, "family_members")
+
+    compared = stored(members.select(F.col("group").alias("doc_id")).distinct(), "family_documents")
+    texts = documents.select("doc_id", F.col(text).alias("text")).join(compared, "doc_id", "left_semi")
+
+    def whole_set(t: bytes | None):
+        shingles = shingle_set(t, length)
+        return hash_of_set(shingles), shingles.tobytes()
+
+    sets = stored(per_text(texts, ["doc_id"], lambda: whole_set, "same long, shingles binary").select("result.*"), "family_sets")
+    for deal in range(DEALS):
+        members = joined_groups(members, sets, dealt(members, deal), similarity)
+    members = joined_groups(members, sets, outside_largest_group(members), similarity)
+
+    groups = stored(members.select("same", F.col("group").alias("lowest")).distinct(), "groups")
     return (
         described.select("doc_id", "n_shingles", "same")
-        .join(originals, "same", "left")
-        .join(groups, "original", "left")
-        .select("doc_id", "n_shingles", F.coalesce("label", "original", "doc_id").alias("component_id"))
+        .join(originals.select("same", "original"), "same", "left")
+        .join(groups, "same", "left")
+        .select("doc_id", "n_shingles", F.coalesce("lowest", "original", "doc_id").alias("component_id"))
     )
 
 
-def one_of_each_group(documents: DataFrame) -> DataFrame:
+def one_of_each_group(documents: DataFrame, length: int = 5, similarity: int = 80) -> DataFrame:
     """The document with the smallest id of every group of near copies, with all its columns."""
-    kept = link_near_copies(documents).filter("doc_id = component_id").select("doc_id").distinct()
+    kept = link_near_copies(documents, length=length, similarity=similarity).filter("doc_id = component_id").select("doc_id").distinct()
     return documents.join(stored(kept, "kept_documents"), "doc_id", "left_semi")
