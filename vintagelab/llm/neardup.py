@@ -23,7 +23,7 @@ within itself any more. Only the sets outside it meet the whole family.
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -114,16 +114,16 @@ def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     return rows
 
 
-def links_in_tile(sets: list[np.ndarray], parts: np.ndarray, groups: np.ndarray, similarity: int = SIMILARITY) -> list[tuple[int, int]]:
-    """Links that connect what is linked among sets of different groups.
+def join_in_tile(sets: list[np.ndarray], parts: np.ndarray, groups: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
+    """For every set, the smallest of the groups that links between the sets join with its own.
 
     If the sets come from two parts, only links between the parts are looked for.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     sets, parts = [sets[i] for i in order], parts[order]
-    group = np.unique(groups[order], return_inverse=True)[1]
+    names, group = np.unique(groups[order], return_inverse=True)
     sizes, marks = np.array([len(s) for s in sets]), bitmaps(sets)
-    across, found = parts.min() != parts.max(), []
+    across = parts.min() != parts.max()
     for i in range(1, len(sets)):
         first = int(np.searchsorted(sizes[:i], -(-similarity * sizes[i] // 100)))
         others, ahead = np.arange(first, i)[::-1], AHEAD
@@ -140,9 +140,11 @@ def links_in_tile(sets: list[np.ndarray], parts: np.ndarray, groups: np.ndarray,
                     continue
                 common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                 if 100 * common >= similarity * (sizes[i] + sizes[j] - common):
-                    found.append((int(order[i]), int(order[j])))
-                    group[group == group[j]] = group[i]
-    return found
+                    low, high = sorted((group[i], group[j]))
+                    group[group == high] = low
+    joined = np.empty_like(groups)
+    joined[order] = names[group]
+    return joined
 
 
 def tile_comparer(similarity: int):
@@ -151,8 +153,9 @@ def tile_comparer(similarity: int):
     def compare(tile: pa.Table) -> pa.Table:
         sets = [np.frombuffer(s.as_py(), np.uint64) for s in tile.column("shingles")]
         groups = tile.column("group").to_numpy()
-        found = np.array(links_in_tile(sets, tile.column("part").to_numpy(), groups, similarity), np.int64).reshape(-1, 2)
-        return pa.table({"a": groups[found[:, 0]], "b": groups[found[:, 1]]})
+        joined = join_in_tile(sets, tile.column("part").to_numpy(), groups, similarity)
+        moved = joined != groups
+        return pa.table({"a": groups[moved], "b": joined[moved]})
 
     return compare
 
@@ -233,9 +236,11 @@ def link_near_copies(documents: DataFrame, text: str = "text", length: int = SHI
         return hash_of_set(shingles), shingles.tobytes()
 
     sets = stored(per_text(texts, ["doc_id"], lambda: whole_set, "same long, shingles binary").select("result.*"), "family_sets")
-    for deal in range(DEALS):
-        members = joined_groups(members, sets, dealt(members, deal), similarity)
-    members = joined_groups(members, sets, outside_largest_group(members), similarity)
+    members = joined_groups(members, sets, dealt(members, 0), similarity)
+    for place in (*(partial(dealt, deal=deal) for deal in range(1, DEALS)), outside_largest_group):
+        placed = stored(place(members), "family_tiles")
+        if not placed.isEmpty():
+            members = joined_groups(members, sets, placed, similarity)
 
     groups = stored(members.select("same", F.col("group").alias("lowest")).distinct(), "groups")
     return (
