@@ -41,7 +41,7 @@ AHEAD = 32
 BAND_GROWTH = 1.4
 TILE_SETS = 8000
 TILE_SHINGLES = 2_000_000
-BITS_PER_SHINGLE = 8
+BITS_PER_SHINGLE = 2
 MOST_BITS = 1 << 14
 
 
@@ -133,9 +133,9 @@ def join_in_tile(sets: list[np.ndarray], parts: np.ndarray, groups: np.ndarray,
         while len(others := others[group[others] != group[i]]):
             now, others, ahead = others[:ahead], others[ahead:], 2 * ahead
             only_i = np.bitwise_count(marks[i] & ~marks[now]).sum(1, dtype=np.int64)
+            now = now[(100 + similarity) * (sizes[i] - only_i) >= similarity * (sizes[i] + sizes[now])]
             only_j = np.bitwise_count(marks[now] & ~marks[i]).sum(1, dtype=np.int64)
-            most = np.minimum(sizes[i] - only_i, sizes[now] - only_j)
-            for j in now[(100 + similarity) * most >= similarity * (sizes[i] + sizes[now])]:
+            for j in now[(100 + similarity) * (sizes[now] - only_j) >= similarity * (sizes[i] + sizes[now])]:
                 if group[j] == group[i]:
                     continue
                 common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
