@@ -126,13 +126,16 @@ def test_near_copies_lose_no_link(texts, documents, monkeypatch, tile, length, s
 
 
 @pytest.mark.parametrize("similarity", [80, 90])
-def test_linked_sets_share_a_segment(similarity):
+def test_linked_sets_share_one_of_their_first_keys(similarity):
     draw = np.random.default_rng(5)
     for size in (*range(9, 60), 200, 3000):
         left = np.unique(draw.integers(0, 2**63, size).astype(np.uint64))
-        changes = neardup.most_different(len(left), similarity) // 2
+        changes = neardup.most_different(2 * len(left), similarity) // 2
         right = np.unique(np.concatenate((left[changes:], draw.integers(0, 2**63, changes).astype(np.uint64))))
-        assert set(neardup.segment_keys(left, similarity).tolist()) & set(neardup.segment_keys(right, similarity).tolist())
+        for band in set(neardup.bands_of(len(left), similarity)) & set(neardup.bands_of(len(right), similarity)):
+            found = [neardup.segment_keys(s, band, similarity) for s in (left, right)]
+            firsts = [set(sorted(keys.tolist(), key=lambda k: (k & 1, k))[: differ + 1]) for differ, keys in found]
+            assert firsts[0] & firsts[1]
 
 
 def test_components_of_a_long_chain(spark):

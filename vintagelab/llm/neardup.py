@@ -4,11 +4,13 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. The join narrows down in steps, each of which keeps every link:
 
 1. Documents with equal sets are one node, represented by the smallest id.
-2. Sets are put into size bands. Two linked sets of a band differ in at most
-   ``d`` shingles, so of ``d + 1`` segments of the hash range at least one holds
-   the same shingles in both. The hash of a segment's content is a join key; a
-   passage that many documents share doesn't make a key frequent, because the
-   rest of the segment differs. Sets that share keys form families.
+2. Sets are put into size bands. Each band cuts the hash range into segments, a
+   few more than the ``d`` shingles by which two linked sets can differ. The hash of
+   a segment's content is a key, and two linked sets differ in at most ``d`` keys. So
+   if a set's keys are ordered by how many documents have them, rarest first, it
+   shares one of its first ``d + 1`` with every set it links with. Text of its own
+   fills these places in most documents, which are then done with. A passage that
+   many documents share comes last. Sets that share one of these keys form families.
 3. Each family and size band is dealt into tiles of bounded size. Within a tile,
    bit counts of hashed bitmaps bound the overlap of two sets from above.
 4. Pairs within the bound are decided by intersecting the sorted sets. Pairs that
@@ -27,7 +29,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagelab.llm.components import components
@@ -38,7 +40,8 @@ SHINGLE = 3
 SIMILARITY = 90  # per cent
 DEALS = 2
 AHEAD = 32
-BAND_GROWTH = 1.4
+BAND_GROWTH = 2
+SPARE_SEGMENTS = 25  # per cent
 TILE_SETS = 8000
 TILE_SHINGLES = 2_000_000
 BITS_PER_SHINGLE = 8
@@ -65,25 +68,31 @@ def bands_of(size: int, similarity: int = SIMILARITY) -> list[int]:
     return [own, own + 1] if 100 * size >= similarity * band_starts()[own + 1] else [own]
 
 
-def most_different(size: int, similarity: int = SIMILARITY) -> int:
-    """Largest number of shingles by which two linked sets of up to ``size`` shingles can differ."""
-    return 2 * size * (100 - similarity) // (100 + similarity)
+def most_different(sizes: int, similarity: int = SIMILARITY) -> int:
+    """Largest number of shingles by which two linked sets can differ that have ``sizes`` shingles in all."""
+    return sizes * (100 - similarity) // (100 + similarity)
 
 
-def segment_keys(shingles: np.ndarray, similarity: int = SIMILARITY) -> np.ndarray:
-    """Hashes of the set's content in every segment of its bands."""
+def segment_keys(shingles: np.ndarray, band: int, similarity: int = SIMILARITY) -> tuple[int, np.ndarray]:
+    """The most keys by which a linked set of this band can differ, and the hashes of the set's content in every segment.
+
+    The lowest bit of a key marks an empty segment, the next one tells neighbouring
+    bands apart. Empty segments count as the most frequent ones, so they are left
+    out where there are enough others.
+    """
+    size, largest = len(shingles), int(band_starts()[band + 1]) - 1
+    differ = most_different(size + min(largest, 100 * size // similarity), similarity)
+    segments = most_different(2 * largest, similarity) * (100 + SPARE_SEGMENTS) // 100 + 1
+    inner = np.arange(1, segments, dtype=np.uint64) * np.uint64((2**64 - 1) // segments)
+    at = np.concatenate(([0], np.searchsorted(shingles, inner), [size]))
     mixed = (shingles ^ (shingles >> np.uint64(32))) * MIX
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mixed, dtype=np.uint64)))
-    keys = []
-    for band in bands_of(len(shingles), similarity):
-        segments = most_different(int(band_starts()[band + 1]) - 1, similarity) + 1
-        inner = np.arange(1, segments, dtype=np.uint64) * np.uint64((2**64 - 1) // segments)
-        at = np.concatenate(([0], np.searchsorted(shingles, inner), [len(shingles)]))
-        content = sums[at[1:]] - sums[at[:-1]]
-        place = np.arange(segments, dtype=np.uint64) + np.uint64(band << 40)
-        key = (content + place * np.uint64(0xC2B2AE3D27D4EB4F)) * MIX
-        keys.append((key ^ (key >> np.uint64(29))) * MIX)
-    return np.concatenate(keys)
+    place = np.arange(segments, dtype=np.uint64) + np.uint64(band << 40)
+    key = (sums[at[1:]] - sums[at[:-1]] + place * np.uint64(0xC2B2AE3D27D4EB4F)) * MIX
+    key = (key ^ (key >> np.uint64(29))) * MIX
+    empty = at[1:] == at[:-1]
+    key = (key & ~np.uint64(3)) | np.uint64(2 * (band % 2)) | empty.astype(np.uint64)
+    return differ, key[~empty] if segments - empty.sum() > differ else key
 
 
 def hash_of_set(shingles: np.ndarray) -> int:
@@ -91,13 +100,15 @@ def hash_of_set(shingles: np.ndarray) -> int:
 
 
 def describer(length: int, similarity: int):
-    """A function from a text to its set's size and hash, the set's size bands and its segment keys."""
+    """A function from a text to its set's size and hash, and for each of the set's bands ``differ`` and the segment keys."""
 
     def describe(text: bytes | None):
         shingles = shingle_set(text, length)
         if not len(shingles):
-            return 0, None, [], []
-        return len(shingles), hash_of_set(shingles), bands_of(len(shingles), similarity), segment_keys(shingles, similarity).view(np.int64)
+            return 0, None, [], [], []
+        bands = bands_of(len(shingles), similarity)
+        differ, keys = zip(*(segment_keys(shingles, band, similarity) for band in bands))
+        return len(shingles), hash_of_set(shingles), bands, differ, [k.view(np.int64) for k in keys]
 
     return describe
 
@@ -160,12 +171,21 @@ def tile_comparer(similarity: int):
     return compare
 
 
-def families(described: DataFrame) -> DataFrame:
-    """Sets connected by equal segment keys: ``same`` (the set's hash) and ``label``."""
-    keys = described.select("same", F.explode("keys").alias("key"))
-    shared = stored(keys.groupBy("key").agg(F.min("same").alias("first"), F.max("same").alias("last")).filter("first < last").select("key", "first"), "shared_segments")
-    links = keys.join(shared, "key").filter("same > first").select(F.col("same").alias("a"), F.col("first").alias("b")).distinct()
-    return components(links).withColumnRenamed("node", "same")
+def families(described: DataFrame, originals: DataFrame) -> DataFrame:
+    """Sets connected by equal keys among their rarest ones: ``same`` (the set's hash) and ``label``."""
+    keys = described.select("same", F.explode(F.flatten("keys")).alias("key"))
+    shared = keys.groupBy("key").agg(F.min("same").alias("first"), F.max("same").alias("last"), F.count("*").alias("rows")).filter("first < last")
+    shared = stored(shared.select("key", "rows"), "shared_segments")
+    found = keys.join(shared, "key").distinct().withColumn("odd", F.col("key").bitwiseAND(2) > 0)
+
+    bands = originals.select("same", F.explode(F.arrays_zip("bands", "differ", "n_keys")).alias("of"))
+    bands = bands.select("same", (F.col("of.bands") % 2 > 0).alias("odd"), "of.differ", "of.n_keys")
+    band = Window.partitionBy("same", "odd")
+    before = F.col("n_keys") - F.count("*").over(band) + F.row_number().over(band.orderBy(F.col("key").bitwiseAND(1), "rows", "key")) - 1
+    rare = stored(found.join(bands, ["same", "odd"]).withColumn("before", before).filter("before <= differ").select("same", "key"), "rare_segments")
+
+    firsts = rare.groupBy("key").agg(F.min("same").alias("first"))
+    return components(rare.join(firsts, "key").filter("same > first").select(F.col("same").alias("a"), F.col("first").alias("b")).distinct()).withColumnRenamed("node", "same")
 
 
 def parts_for(sets: Column, shingles: Column) -> Column:
@@ -221,11 +241,13 @@ def link_near_copies(documents: DataFrame, text: str = "text", length: int = SHI
     are returned as often and belong to one group if their texts link. Rows
     without an id get the group of an equal set that has one, else null.
     """
-    found = per_text(documents, ["doc_id"], lambda: describer(length, similarity), "n_shingles long, same long, bands array<int>, keys array<long>", text)
+    found = per_text(documents, ["doc_id"], lambda: describer(length, similarity), "n_shingles long, same long, bands array<int>, differ array<int>, keys array<array<long>>", text)
     described = stored(found.select("row.doc_id", "result.*"), "shingle_sets")
     known = described.filter("same IS NOT NULL AND doc_id IS NOT NULL")
-    originals = stored(known.groupBy("same").agg(F.min("doc_id").alias("original"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "originals")
-    members = originals.join(families(known), "same").select("same", "label", "n_shingles", F.explode("bands").alias("band"), F.col("original").alias("group"))
+    described_once = [F.first(c).alias(c) for c in ("n_shingles", "bands", "differ", "n_keys")]
+    sizes = known.withColumn("n_keys", F.transform("keys", F.size))
+    originals = stored(sizes.groupBy("same").agg(F.min("doc_id").alias("original"), *described_once), "originals")
+    members = originals.join(families(known, originals), "same").select("same", "label", "n_shingles", F.explode("bands").alias("band"), F.col("original").alias("group"))
     members = stored(members, "family_members")
 
     compared = stored(members.select(F.col("group").alias("doc_id")).distinct(), "family_documents")
