@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from vintagelab.llm import contamination, licenses, neardup, perplexity, pieces, privacy, repeats, topk, toxicity, urls
 from vintagelab.llm.components import components
@@ -171,6 +172,15 @@ def test_rare_words_are_scored_like_frequent_ones(documents, monkeypatch):
     assert {r.doc_id: r.base_score for r in perplexity.score_texts(documents, documents).collect()} == pytest.approx(whole)
 
 
+def test_filter_keeps_every_count_however_many(spark):
+    frequent = 1_700_000  # 20 entries each
+    counts = spark.range(frequent + 1000).select(F.xxhash64("id").alias("key"), F.when(F.col("id") < frequent, 1 << 19).otherwise(1).alias("n"))
+    held = perplexity.build_filter(counts)
+    some = counts.filter((F.col("n") == 1) | (F.col("key") % 1000 == 0)).toPandas()
+    found = perplexity.estimate(held, some.key.to_numpy().view(np.uint64))
+    assert len(held.blocks) > 1 and (found >= some.n).all()
+
+
 def test_personal_data_by_pattern(spark):
     # Addresses and numbers are made up for this test.
     rows = [(1, "é a@b.co_c@d.org, 1.2.3.4 and 300.1.1.1.1"), (2, "4111 1111 1111 1111 or 4111111111111112"), (3, "+49 (30) 1234-567. +1 2"), (4, None), (5, "9" * 5000 + "a" * 5000)]

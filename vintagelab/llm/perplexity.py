@@ -4,8 +4,8 @@ The corpus is counted once: words and word pairs, by 64-bit hash. A word's exact
 count gives the base score. The model's score also uses pairs. Their counts live
 in a Bloom filter that stores only their logarithm: a count of level q is entered
 under q keys, and is read back by probing level after level until one is missing.
-The filter's memory is fixed; it holds the word and pair counts down to the lowest
-level at which they fit, so it can be sent to every task whatever the corpus.
+The filter grows with the counts and holds all of them. It is sent to the tasks in
+blocks of bounded size, of which a task reads one at a time.
 
 Rare words are too many to send to every task. Each document's rare words are
 joined with the counts instead.
@@ -13,8 +13,12 @@ joined with the counts instead.
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +26,13 @@ from vintagelab.llm.tables import stored
 from vintagelab.llm.text import MIX, per_text, space_words, word_hashes
 
 FREQUENT_WORDS = 200_000
-FILTER_SLICES = 64
 SLICE_BYTES = 1 << 19
+BLOCK_SLICES = 64
 BITS_PER_ENTRY = 8
 PROBES = 3
 PAIR_WEIGHT = 0.6
 TEXTS_AT_ONCE = 2000
+SCORED_AT_ONCE = 4000  # the more texts, the less often the filter is read
 END = b"\n"  # no word holds white space, so this can't be one
 ONE = np.uint64(1)
 
@@ -62,13 +67,11 @@ def level(count):
 
 
 def bits_of(keys: np.ndarray, at_level: int) -> np.ndarray:
-    """Places in the filter of some keys at one level; all of a key's places are in one slice."""
-    bits = np.uint64(SLICE_BYTES * 8)
+    """Places of some keys at one level, each in the slice of its key."""
     seed = (keys ^ np.uint64(at_level * 0x51ED270B)) * MIX
     seed ^= seed >> np.uint64(32)
     step = (seed * MIX) | ONE
-    slices = (keys >> np.uint64(32)) % np.uint64(FILTER_SLICES)
-    return np.stack([slices * bits + ((seed + np.uint64(k) * step) >> np.uint64(20)) % bits for k in range(PROBES)])
+    return np.stack([((seed + np.uint64(k) * step) >> np.uint64(20)) % np.uint64(SLICE_BYTES * 8) for k in range(PROBES)])
 
 
 def fill_slice(entries: pa.Table) -> pa.Table:
@@ -76,41 +79,58 @@ def fill_slice(entries: pa.Table) -> pa.Table:
     levels = entries.column("level").to_numpy()
     bits = np.zeros(SLICE_BYTES * 8, bool)
     for q in range(1, int(levels.max()) + 1):
-        bits[(bits_of(keys[levels >= q], q) % np.uint64(SLICE_BYTES * 8)).astype(np.int64)] = True
+        bits[bits_of(keys[levels >= q], q).astype(np.int64)] = True
     return pa.table({"slice": entries.column("slice")[:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
 
-def build_filter(counts: DataFrame) -> np.ndarray:
-    """The filter over all counts, from the lowest level at which their entries fit its memory."""
-    sizes = {r.level: r["count"] for r in counts.groupBy(level(F.col("n")).alias("level")).count().collect()}
-    room, lowest = FILTER_SLICES * SLICE_BYTES * 8 // BITS_PER_ENTRY, max(sizes, default=0) + 1
-    while lowest > 1 and sizes.get(lowest - 1, 0) * (lowest - 1) <= room:
-        lowest -= 1
-        room -= sizes.get(lowest, 0) * lowest
-    # The slice of a key follows from its upper half, read as an unsigned number.
-    part = F.pmod(F.shiftrightunsigned("key", 32), F.lit(FILTER_SLICES)).cast("int")
-    entries = counts.select("key", level(F.col("n")).alias("level"), part.alias("slice")).filter(F.col("level") >= lowest)
-    whole = np.zeros((FILTER_SLICES, SLICE_BYTES), np.uint8)
-    for row in entries.groupBy("slice").applyInArrow(fill_slice, "slice int, bits binary").collect():  # as large as the filter
-        whole[row.slice] = np.frombuffer(row.bits, np.uint8)
-    return whole.ravel()
+class Filter(NamedTuple):
+    """The number of slices, and the broadcast blocks that hold them in turn."""
 
+    slices: int
+    blocks: list[Broadcast]
 
-def estimate(held: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Approximate counts: the middle of the last level found, 0 if even the first is missing."""
-    distinct, where = np.unique(keys, return_inverse=True)
-    found, left, q = np.zeros(len(distinct), np.int64), np.arange(len(distinct)), 1
+
+def build_filter(counts: DataFrame) -> Filter:
+    """The filter over all counts, with as many slices as their entries need."""
+    entries = counts.select("key", level(F.col("n")).alias("level"))
+    slices = max(1, math.ceil((entries.agg(F.sum("level")).first()[0] or 0) * BITS_PER_ENTRY / (SLICE_BYTES * 8)))
+    # The slice of a key follows from its upper half, read as an unsigned number.
+    part = F.pmod(F.shiftrightunsigned("key", 32), F.lit(slices)).cast("int")
+    filled = stored(entries.withColumn("slice", part).groupBy("slice").applyInArrow(fill_slice, "slice int, bits binary"), "filter_slices")
+    blocks = []
+    for start in range(0, slices, BLOCK_SLICES):
+        block = np.zeros((min(BLOCK_SLICES, slices - start), SLICE_BYTES), np.uint8)
+        for row in filled.filter(F.col("slice").between(start, start + len(block) - 1)).collect():  # as large as the block
+            block[row.slice - start] = np.frombuffer(row.bits, np.uint8)
+        blocks.append(counts.sparkSession.sparkContext.broadcast(block.ravel()))
+    return Filter(slices, blocks)
+
+
+def levels_in(block: np.ndarray, slices: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The last level found of every key, whose slices are numbered within the block."""
+    found, left, q = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
     while len(left):
-        places = bits_of(distinct[left], q)
+        places = slices[left] * np.uint64(SLICE_BYTES * 8) + bits_of(keys[left], q)
         for k in range(PROBES):
-            there = (held[places[k] >> np.uint64(3)] >> (places[k] & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            there = (block[places[k] >> np.uint64(3)] >> (places[k] & np.uint64(7)).astype(np.uint8)) & 1 == 1
             left, places = left[there], places[:, there]
         found[left] = q
         q += 1
+    return found
+
+
+def estimate(held: Filter, keys: np.ndarray) -> np.ndarray:
+    """Approximate counts: the middle of the last level found, 0 if even the first is missing."""
+    distinct, where = np.unique(keys, return_inverse=True)
+    slices, found = (distinct >> np.uint64(32)) % np.uint64(held.slices), np.zeros(len(distinct), np.int64)
+    for k, block in enumerate(held.blocks):
+        here = np.flatnonzero(slices // np.uint64(BLOCK_SLICES) == k)
+        # Unlike ``value``, this doesn't keep the block in memory.
+        found[here] = levels_in(block.load_from_path(block._path), slices[here] % np.uint64(BLOCK_SLICES), distinct[here])
     return np.where(found > 0, 1.5 * 2.0 ** (found - 1) - 0.5 * (found == 1), 0.0)[where]
 
 
-def scorer(held: np.ndarray, common: np.ndarray, common_counts: np.ndarray, total: int, distinct: int):
+def scorer(held: Filter, common: np.ndarray, common_counts: np.ndarray, total: int, distinct: int):
     """A function from texts to their scores and to their words that aren't among the common ones."""
     room = total + 0.5 * (distinct + 1)
     common_scores = np.log10((common_counts + 0.5) / room)
@@ -124,9 +144,9 @@ def scorer(held: np.ndarray, common: np.ndarray, common_counts: np.ndarray, tota
             at = np.minimum(np.searchsorted(common, words), len(common) - 1)
             known = common[at] == words
             base[known] = common_scores[at[known]]
-        single = estimate(held, words)
+        single, both = np.split(estimate(held, np.concatenate((words, pairs(words)))), [len(words)])
         alone = (single + 0.5) / room
-        after = np.concatenate(([0.0], estimate(held, pairs(words)) / np.maximum(single[:-1], 1)))
+        after = np.concatenate(([0.0], both / np.maximum(single[:-1], 1)))
         chance = (1 - PAIR_WEIGHT) * alone + PAIR_WEIGHT * np.minimum(after, 1)
         chance[first] = alone[first]
         n_common = np.add.reduceat(known.astype(np.int64), first)
@@ -153,11 +173,12 @@ def score_texts(documents: DataFrame, training: DataFrame, text: str = "text") -
     common = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas()
     keys = common["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    shared = documents.sparkSession.sparkContext.broadcast((build_filter(counts), keys[order], common["n"].to_numpy(np.int64)[order], total, distinct))
+    held = build_filter(counts)
+    shared = documents.sparkSession.sparkContext.broadcast((keys[order], common["n"].to_numpy(np.int64)[order], total, distinct))
 
     texts = documents.select("doc_id", F.col(text).alias("text"), F.xxhash64(text).alias("text_key"))
     fields = "n_tokens long, n_common long, common_score double, score double, rare array<long>"
-    found = stored(per_text(texts, ["doc_id", "text_key"], lambda: scorer(*shared.value), fields, together=True).select("row.*", "result.*"), "scored_texts")
+    found = stored(per_text(texts, ["doc_id", "text_key"], lambda: scorer(held, *shared.value), fields, together=True, at_once=SCORED_AT_ONCE).select("row.*", "result.*"), "scored_texts")
     room = F.lit(float(total + 0.5 * (distinct + 1)))
     rare = found.select("doc_id", "text_key", F.explode("rare").alias("key")).join(words, "key", "left")
     n = F.coalesce("n", F.lit(0))

@@ -78,13 +78,13 @@ def among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
 
 
-def per_text(documents: DataFrame, keep: list[str | Column], make: Callable[[], Callable], fields: str, text: str = "text", also: tuple[str, ...] = (), together: bool = False) -> DataFrame:
+def per_text(documents: DataFrame, keep: list[str | Column], make: Callable[[], Callable], fields: str, text: str = "text", also: tuple[str, ...] = (), together: bool = False, at_once: int = ROWS_AT_ONCE) -> DataFrame:
     """Apply a function to every whole text.
 
     ``make`` runs once per task and returns the function from a text (UTF-8
     bytes or None), followed by the values of the columns ``also``, to a tuple
     with the values of ``fields`` (DDL). With ``together`` it takes and returns
-    lists instead, for some hundred texts at once. The result
+    lists instead, for up to ``at_once`` texts. The result
     has two struct columns, so no names can clash: ``row`` with the kept
     columns and ``result`` with the new ones.
     """
@@ -95,8 +95,8 @@ def per_text(documents: DataFrame, keep: list[str | Column], make: Callable[[],
     def run(batches):
         judge = make()
         for whole in batches:
-            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(start, ROWS_AT_ONCE)
+            for start in range(0, whole.num_rows, at_once):
+                batch = whole.slice(start, at_once)
                 values = [c.to_pylist() for c in batch.columns[1:]]
                 made = judge(*values) if together else zip(*[judge(*v) for v in zip(*values)])
                 made = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(made, types)], result.names)
