@@ -172,6 +172,12 @@ def test_rare_words_are_scored_like_frequent_ones(documents, monkeypatch):
     assert {r.doc_id: r.base_score for r in perplexity.score_texts(documents, documents).collect()} == pytest.approx(whole)
 
 
+def test_pairs_seen_once_count(spark):
+    found = perplexity.score_texts(*(spark.createDataFrame([(1, t)], "doc_id long, text string") for t in ("red fox", "red fox")))
+    alone = 1.5 / (3 + 0.5 * 4)  # three tokens, each seen once
+    assert found.first().score == pytest.approx(math.log10(alone) + 2 * math.log10(0.4 * alone + 0.6))
+
+
 def test_filter_keeps_every_count_however_many(spark):
     frequent = 1_700_000  # 20 entries each
     counts = spark.range(frequent + 1000).select(F.xxhash64("id").alias("key"), F.when(F.col("id") < frequent, 1 << 19).otherwise(1).alias("n"))

@@ -164,11 +164,8 @@ def score_texts(documents: DataFrame, training: DataFrame, text: str = "text") -
     model's). Null and empty texts consist of their end only. Rows repeated in id
     and text give one row. Without training texts every word is unknown.
     """
-    counts = count_tokens(training.select(F.col(text).alias("text")))
-    # Most pairs occur once; level 1 of pairs says no more than their absence.
-    is_word = F.col("key").bitwiseAND(1) == 0
-    counts = stored(counts.filter(is_word | (F.col("n") > 1)), "token_counts")
-    words = counts.filter(is_word)
+    counts = stored(count_tokens(training.select(F.col(text).alias("text"))), "token_counts")
+    words = stored(counts.filter(F.col("key").bitwiseAND(1) == 0), "word_counts")  # far fewer than pairs
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas()
     keys = common["key"].to_numpy(np.int64).view(np.uint64)
