@@ -198,11 +198,18 @@ def test_personal_data_by_pattern(spark):
 
 def test_terms_that_reveal_a_person_are_generalised(spark):
     # Made-up nicknames: one stands only beside one address, the other everywhere.
-    rows = [(k, f"letter {k} from zorblax to zorblax@mail.example or others") for k in range(5)] + [(9 + k, "letter others from others") for k in range(20)]
+    rows = [(k, f"letter {k} from zorblax to zorblax@mail.example or others") for k in range(5)] + [(9 + k, "letter others from others" + " " * k) for k in range(20)]
     texts = {r.doc_id: r.text for r in privacy.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert texts[3] == "letter 3 from [term] to [email] or others" and texts[9] == "letter others from others"
 
 
+def test_copies_of_a_text_do_not_hide_a_revealing_term(spark):
+    # A made-up nickname beside one address, in five texts and in many copies of a sixth.
+    rows = [(k, f"letter {min(k, 5)} from zorblax to z@mail.example") for k in range(40)]
+    texts = {r.text for r in privacy.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(texts) == 6 and not any("zorblax" in t for t in texts)
+
+
 def test_top_k_is_exact(spark):
     draw = np.random.default_rng(3)
     rows = [(i, draw.normal(size=40).tolist()) for i in range(300)]

@@ -87,13 +87,14 @@ def terms_beside(text: Column, found: Column) -> Column:
     return F.flatten(F.transform(found, beside))
 
 
-def revealing_terms(beside: DataFrame, documents: DataFrame, text: str) -> DataFrame:
+def revealing_terms(beside: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of a protected value and a term that mostly stands beside it.
 
-    Counted over all documents; exact copies of a text bear witness once.
+    Counted over all texts (``text_key``, ``text``); exact copies bear witness once.
     """
     together = beside.groupBy("protected", "term").agg(F.count("*").alias("together")).filter(F.col("together") >= LEAST_TOGETHER)
-    words = documents.select(F.explode(F.regexp_extract_all(F.col(text), F.lit(TERM), F.lit(0))).alias("term"))
+    distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"))
+    words = distinct.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
     everywhere = words.groupBy(F.lower("term").alias("term")).agg(F.count("*").alias("everywhere"))
     return together.join(everywhere, "term").filter(F.col("together") >= DISCLOSURE * F.col("everywhere")).select("protected", "term")
 
@@ -109,9 +110,10 @@ def find_personal_data(documents: DataFrame, keep: list[str], text: str = "text"
     per_kind = documents.select(F.struct(*keep).alias("row"), content.alias("text"), *(spans(content, k.pattern, i, k.name, k.valid).alias(k.name) for i, k in enumerate(KINDS)))
     base = per_kind.select("row", "text", F.array_sort(F.concat(*(k.name for k in KINDS))).alias("base"))
     found = stored(base.select("row", "base", F.xxhash64("text").alias("text_key"), F.when(F.size("base") > 0, terms_beside(F.col("text"), F.col("base"))).alias("beside")), "personal_data")
-    texts = found.filter(F.size("beside") > 0).groupBy("text_key").agg(F.first("beside").alias("beside"))
-    beside = stored(texts.select("text_key", F.explode("beside").alias("b")).select("text_key", "b.*"), "terms_beside")
-    revealing = beside.join(revealing_terms(beside, documents, text), ["protected", "term"])
+    once = found.filter(F.size("beside") > 0).groupBy("text_key").agg(F.first("beside").alias("beside"))
+    beside = stored(once.select("text_key", F.explode("beside").alias("b")).select("text_key", "b.*"), "terms_beside")
+    texts = documents.select(F.xxhash64(content).alias("text_key"), content.alias("text"))
+    revealing = beside.join(revealing_terms(beside, texts), ["protected", "term"])
     terms = revealing.groupBy("text_key").agg(F.collect_set(F.struct("start", "stop", F.lit(len(KINDS)).alias("rank"), F.lit("term").alias("kind"), F.col("term").alias("value"))).cast(SPANS).alias("terms"))
     return found.join(stored(terms, "revealing_terms"), "text_key", "left").select(
         "row", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "terms"))).alias("spans")
