@@ -203,6 +203,15 @@ def test_terms_that_reveal_a_person_are_generalised(spark):
     assert texts[3] == "letter 3 from [term] to [email] or others" and texts[9] == "letter others from others"
 
 
+def test_revealing_terms_are_generalised_wherever_they_stand(spark):
+    # A made-up nickname: beside the address, far from it, and in a text without it.
+    far = " and so on" * 9
+    rows = [(k, f"{k} Zorblax zorblax@mail.example{far * (k == 0)} zorblax") for k in range(5)] + [(5, "so says ZORBLAX, 5"), (6, None)]
+    rows += [(9 + k, f"{k}{far}") for k in range(9)]
+    texts = {r.doc_id: r.text for r in privacy.sanitised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert texts[0] == f"0 [term] [email]{far} [term]" and texts[5] == "so says [term], 5" and texts[6] is None
+
+
 def test_copies_of_a_text_do_not_hide_a_revealing_term(spark):
     # A made-up nickname beside one address, in five texts and in many copies of a sixth.
     rows = [(k, f"letter {min(k, 5)} from zorblax to z@mail.example") for k in range(40)]

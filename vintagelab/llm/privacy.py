@@ -5,7 +5,7 @@ stands next to them can identify a person too: a nickname beside an email
 address reveals it wherever it occurs. The corpus tells which terms do: the share
 of a term's occurrences that stand beside one and the same protected value
 estimates the chance of guessing the value from the term. Terms above the
-threshold are generalised beside the value, like the value itself.
+threshold are generalised in all texts, like the value itself.
 
 Everything here is DataFrame expressions. Patterns use possessive repetition and
 start only where a run of characters starts, so their time grows with the text's
@@ -88,7 +88,7 @@ def terms_beside(text: Column, found: Column) -> Column:
 
 
 def revealing_terms(beside: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of a protected value and a term that mostly stands beside it.
+    """Terms (``term``) that mostly stand beside one and the same protected value.
 
     Counted over all texts (``text_key``, ``text``); exact copies bear witness once.
     """
@@ -96,7 +96,15 @@ def revealing_terms(beside: DataFrame, texts: DataFrame) -> DataFrame:
     distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"))
     words = distinct.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
     everywhere = words.groupBy(F.lower("term").alias("term")).agg(F.count("*").alias("everywhere"))
-    return together.join(everywhere, "term").filter(F.col("together") >= DISCLOSURE * F.col("everywhere")).select("protected", "term")
+    return together.join(everywhere, "term").filter(F.col("together") >= DISCLOSURE * F.col("everywhere")).select("term").distinct()
+
+
+def places_of(terms: DataFrame, texts: DataFrame) -> DataFrame:
+    """Where the terms stand in the texts: ``text_key``, ``start``, ``stop`` and ``term``."""
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower))
+    held = texts.select("text_key", F.explode(words).alias("term")).join(terms, "term").groupBy("text_key").agg(F.collect_set("term").alias("terms"))
+    found = spans(F.col("text"), TERM, len(KINDS), "term", lambda x: F.array_contains("terms", F.lower(x)))
+    return texts.join(stored(held, "texts_with_terms"), "text_key").select("text_key", F.explode(found).alias("t")).select("text_key", "t.start", "t.stop", F.lower("t.value").alias("term"))
 
 
 def find_personal_data(documents: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
@@ -113,10 +121,14 @@ def find_personal_data(documents: DataFrame, keep: list[str], text: str = "text"
     once = found.filter(F.size("beside") > 0).groupBy("text_key").agg(F.first("beside").alias("beside"))
     beside = stored(once.select("text_key", F.explode("beside").alias("b")).select("text_key", "b.*"), "terms_beside")
     texts = documents.select(F.xxhash64(content).alias("text_key"), content.alias("text"))
-    revealing = beside.join(revealing_terms(beside, texts), ["protected", "term"])
-    terms = revealing.groupBy("text_key").agg(F.collect_set(F.struct("start", "stop", F.lit(len(KINDS)).alias("rank"), F.lit("term").alias("kind"), F.col("term").alias("value"))).cast(SPANS).alias("terms"))
-    return found.join(stored(terms, "revealing_terms"), "text_key", "left").select(
-        "row", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "terms"))).alias("spans")
+    revealing = stored(revealing_terms(beside, texts), "revealing_terms")
+    # Beside a value, a term can also be the part of a longer word that the value cuts off.
+    places = beside.join(revealing, "term").select("text_key", "start", "stop", "term").union(places_of(revealing, texts))
+    terms = places.groupBy("text_key").agg(F.collect_set(F.struct("start", "stop", F.lit(len(KINDS)).alias("rank"), F.lit("term").alias("kind"), F.col("term").alias("value"))).cast(SPANS).alias("terms"))
+    # A term inside a protected value goes with it.
+    outside = F.filter("terms", lambda t: ~F.exists("base", lambda b: (b.start <= t.start) & (t.stop <= b.stop)))
+    return found.join(stored(terms, "places_of_terms"), "text_key", "left").select(
+        "row", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", outside))).alias("spans")
     )
 
 
