@@ -154,6 +154,16 @@ def test_pieces_equal_the_library_and_decode_exactly(texts, documents):
     assert [np.frombuffer(e, np.int32).tolist() for e in vocabulary.encode(odd, {})] == library.encode(odd)
 
 
+def test_zero_characters_leave_other_texts_alone():
+    # Texts made up for this test.
+    library = sentencepiece.SentencePieceProcessor(model_proto=piece_model())
+    vocabulary, odd = pieces.Vocabulary(piece_model()), ["a\0b", "\0", "two \0\0 zeros  \0end"]
+    plain = ["some ordinary words", "and others after them"]
+    ids = [np.frombuffer(e, np.int32).tolist() for e in vocabulary.encode(odd + plain, {})]
+    assert ids[3:] == library.encode(plain)
+    assert [vocabulary.decode(i).decode() for i in ids] == odd + plain and ids[1][-1] == vocabulary.bytes_at
+
+
 def test_language_scores_use_exact_word_counts(texts, documents):
     tokens = {i: [*(t or "").lower().split(), "\n"] for i, t in texts.items()}
     counts = Counter(w for t in tokens.values() for w in t)

@@ -30,7 +30,7 @@ LONGEST = 16
 TEXT_AT_ONCE = 400_000
 CACHED_CHUNKS = 800_000
 ROWS_AT_ONCE = 2000
-CHUNK = re.compile(f"{BLANK}+[^{BLANK}]*|[^{BLANK}]+")
+CHUNK = re.compile(f"{BLANK}+[^{BLANK}\0]*|\0|[^{BLANK}\0]+")
 NEVER = np.int64(1) << 40
 
 
@@ -121,13 +121,12 @@ class Vocabulary:
         return at, self.matched_lengths[which], self.matched_ids[which]
 
     def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Ids (32-bit, as bytes) of chunks that hold a blank at most as their first character."""
+        """Ids (32-bit, as bytes) of chunks without a zero character and with a blank at most as their first one."""
         text = "".join(c + "\0" for c in chunks)
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         distinct, where = np.unique(points, return_inverse=True)
         codes = np.array([0 if p == 0 else self.alphabet.get(chr(p), 1) for p in distinct], np.uint16)[where]
         ends = np.flatnonzero(points == 0)
-        # A zero character inside a chunk can't be told from its end: such chunks are split off by the caller.
         starts = np.concatenate(([0], ends[:-1] + 1))
         at, length, piece = self.edges(codes)
         strange = np.flatnonzero(codes == 1)  # characters outside the vocabulary stand alone
@@ -177,6 +176,7 @@ class Vocabulary:
     def encode(self, texts: list[str], known: dict[str, bytes]) -> list[bytes]:
         """Ids (32-bit, as bytes) of whole texts; ``known`` keeps encoded chunks between calls."""
         split = [CHUNK.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
+        known["\0"] = np.int32(self.bytes_at).tobytes()  # ends a chunk in encode_chunks, so it is a chunk of its own
         fresh = {BLANK * (c[0] == BLANK) + c.lstrip(BLANK) for chunks in split for c in chunks if c not in known}
         wanted, size = [], 0
         for c in fresh:
