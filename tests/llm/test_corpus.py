@@ -126,6 +126,14 @@ def test_near_copies_lose_no_link(texts, documents, monkeypatch, tile, length, s
     assert found == groups_of(texts, length, similarity)
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, other, third = (" ".join(words(40, seed)) for seed in (70, 71, 72))
+    rows = [(None, one), (None, one), (None, other), (5, other), (4, other + " end"), (7, third), (7, third), (7, "else"), (None, ""), (None, ""), (8, None), (9, None), (9, None)]
+    kept = neardup.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    expected = [(None, one), (4, other + " end"), (7, third), (7, "else"), (None, ""), (8, None), (9, None)]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
+
+
 @pytest.mark.parametrize("similarity", [80, 90])
 def test_linked_sets_share_one_of_their_first_keys(similarity):
     draw = np.random.default_rng(5)

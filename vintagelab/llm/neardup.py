@@ -274,6 +274,17 @@ def link_near_copies(documents: DataFrame, text: str = "text", length: int = SHI
 
 
 def one_of_each_group(documents: DataFrame, length: int = 5, similarity: int = 80) -> DataFrame:
-    """The document with the smallest id of every group of near copies, with all its columns."""
-    kept = link_near_copies(documents, length=length, similarity=similarity).filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(stored(kept, "kept_documents"), "doc_id", "left_semi")
+    """One row of every group of near copies, with all its columns: the one with the smallest id.
+
+    Rows without an id come last in a group. Rows repeated under one id count like
+    any others: one stays if their texts link, else all do. Rows without words are
+    a group if both id and text are equal.
+    """
+    # Stored, because the numbers may differ when they are computed again.
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered_documents")
+    groups = link_near_copies(rows.select(F.col("number").alias("doc_id"), "row.text"), length=length, similarity=similarity).withColumnRenamed("doc_id", "number")
+    wordless = F.col("n_shingles") == 0
+    group = [F.when(~wordless, F.col("component_id")).alias("group"), F.when(wordless, F.col("id")).alias("id_alone"), F.when(wordless, F.col("text_key")).alias("text_alone")]
+    ids = rows.select("number", F.col("row.doc_id").alias("id"), F.xxhash64("row.text").alias("text_key"))
+    kept = groups.join(ids, "number").groupBy(*group).agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "number")).alias("first"))
+    return rows.join(stored(kept.select("first.number"), "kept_documents"), "number", "left_semi").select("row.*")
