@@ -147,6 +147,13 @@ def test_linked_sets_share_one_of_their_first_keys(similarity):
             assert firsts[0] & firsts[1]
 
 
+def test_empty_segments_do_not_push_a_common_key_back(spark):
+    # Keys made up for this test: the second set has left its empty segments (odd keys) out.
+    rows = [(1, [0], [2], [[40, 5, 9, 13]]), (2, [0], [2], [[40, 44, 48]])]
+    described = neardup.with_key_counts(spark.createDataFrame(rows, "same long, bands array<int>, differ array<int>, keys array<array<long>>"))
+    assert sorted(map(tuple, neardup.families(described, described).collect())) == [(1, 1), (2, 1)]
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7)]
     found = {r.node: r.label for r in components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -171,6 +171,12 @@ def tile_comparer(similarity: int):
     return compare
 
 
+def with_key_counts(described: DataFrame) -> DataFrame:
+    """Adds the number of keys of every band, and of those that aren't empty segments."""
+    filled = F.transform("keys", lambda keys: F.size(F.filter(keys, lambda key: key.bitwiseAND(1) == 0)))
+    return described.withColumns({"n_keys": F.transform("keys", F.size), "n_filled": filled})
+
+
 def families(described: DataFrame, originals: DataFrame) -> DataFrame:
     """Sets connected by equal keys among their rarest ones: ``same`` (the set's hash) and ``label``."""
     keys = described.select("same", F.explode(F.flatten("keys")).alias("key"))
@@ -178,10 +184,12 @@ def families(described: DataFrame, originals: DataFrame) -> DataFrame:
     shared = stored(shared.select("key", "rows"), "shared_segments")
     found = keys.join(shared, "key").distinct().withColumn("odd", F.col("key").bitwiseAND(2) > 0)
 
-    bands = originals.select("same", F.explode(F.arrays_zip("bands", "differ", "n_keys")).alias("of"))
-    bands = bands.select("same", (F.col("of.bands") % 2 > 0).alias("odd"), "of.differ", "of.n_keys")
-    band = Window.partitionBy("same", "odd")
-    before = F.col("n_keys") - F.count("*").over(band) + F.row_number().over(band.orderBy(F.col("key").bitwiseAND(1), "rows", "key")) - 1
+    bands = originals.select("same", F.explode(F.arrays_zip("bands", "differ", "n_keys", "n_filled")).alias("of"))
+    bands = bands.select("same", (F.col("of.bands") % 2 > 0).alias("odd"), "of.differ", "of.n_keys", "of.n_filled")
+    band, empty = Window.partitionBy("same", "odd"), F.col("key").bitwiseAND(1)
+    # Keys that no other set has come first, but empty segments come after all others: a linked set may have left them out.
+    alone = F.when(empty == 0, F.col("n_filled") - F.sum(1 - empty).over(band)).otherwise(F.col("n_keys") - F.count("*").over(band))
+    before = alone + F.row_number().over(band.orderBy(empty, "rows", "key")) - 1
     rare = stored(found.join(bands, ["same", "odd"]).withColumn("before", before).filter("before <= differ").select("same", "key"), "rare_segments")
 
     firsts = rare.groupBy("key").agg(F.min("same").alias("first"))
@@ -244,9 +252,8 @@ def link_near_copies(documents: DataFrame, text: str = "text", length: int = SHI
     found = per_text(documents, ["doc_id"], lambda: describer(length, similarity), "n_shingles long, same long, bands array<int>, differ array<int>, keys array<array<long>>", text)
     described = stored(found.select("row.doc_id", "result.*"), "shingle_sets")
     known = described.filter("same IS NOT NULL AND doc_id IS NOT NULL")
-    described_once = [F.first(c).alias(c) for c in ("n_shingles", "bands", "differ", "n_keys")]
-    sizes = known.withColumn("n_keys", F.transform("keys", F.size))
-    originals = stored(sizes.groupBy("same").agg(F.min("doc_id").alias("original"), *described_once), "originals")
+    described_once = [F.first(c).alias(c) for c in ("n_shingles", "bands", "differ", "n_keys", "n_filled")]
+    originals = stored(with_key_counts(known).groupBy("same").agg(F.min("doc_id").alias("original"), *described_once), "originals")
     members = originals.join(families(known, originals), "same").select("same", "label", "n_shingles", F.explode("bands").alias("band"), F.col("original").alias("group"))
     members = stored(members, "family_members")
 
