@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vintagelab.llm import contamination, licenses, neardup, perplexity, pieces, privacy, repeats, topk, toxicity, urls
+from vintagelab.llm import contamination, divergence, licenses, neardup, perplexity, pieces, privacy, quality, repeats, topk, toxicity, urls
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -71,3 +71,13 @@ def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document, with the terms that reveal it."""
     return privacy.privacy_report(_table(spark, source_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words."""
+    return divergence.source_divergence(_table(spark, source_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents pass the quality rules of their language and source."""
+    return quality.quality_report(_table(spark, source_dir, "documents"))
