@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-TABLES = ("card_accounts", "acquisition_touches", "policy_rules")
+TABLES = ("card_accounts", "acquisition_touches", "policy_rules", "orders", "lineitem")
 
 
 def duck(source_dir: str, sql: str):

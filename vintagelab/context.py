@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vintagelab.operators.attribution import attribute, latest_touch_per_day
 from vintagelab.operators.prepare import Labeler, account_rows
@@ -13,20 +15,28 @@ from vintagelab.spec import DEFAULT_SPEC, CohortSpec
 
 
 class Sources:
-    """Card conversions, acquisition touches and rules found in one folder."""
+    """Card conversions, acquisition touches and rules found in one folder.
 
-    def __init__(self, spark: SparkSession, source_dir: str, spec: CohortSpec = DEFAULT_SPEC):
+    With ``known_at``, only the conversions and touches that had reached the tables by then.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, spec: CohortSpec = DEFAULT_SPEC,
+                 known_at: dt.datetime | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.spec = spec
+        self.known_at = known_at
+
+    def _known(self, df: DataFrame, arrived: str) -> DataFrame:
+        return df if self.known_at is None else df.where(F.col(arrived) <= F.lit(self.known_at).cast("timestamp_ntz"))
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return tables.accounts(self.spark, self.source_dir)
+        return self._known(tables.accounts(self.spark, self.source_dir), "loaded_at")
 
     @cached_property
     def touches(self) -> DataFrame:
-        return tables.touches(self.spark, self.source_dir)
+        return self._known(tables.touches(self.spark, self.source_dir), "ingested_at")
 
     @cached_property
     def rules(self) -> DataFrame:

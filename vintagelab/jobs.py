@@ -19,15 +19,22 @@ from vintagelab.operators import nest as N
 from vintagelab.operators.attribution import latest_touch_per_day as _latest
 from vintagelab.operators.breakdown import add_dimension, mirror_pairs
 from vintagelab.operators.prepare import account_rows
+from vintagelab.functions.rules import Rule
 from vintagelab.plans import accounts as A
+from vintagelab.plans import credit as CR
 from vintagelab.plans import export as X
 from vintagelab.plans import incremental as INC
 from vintagelab.plans import label_groups as LG
+from vintagelab.plans import ledger as LD
+from vintagelab.plans import mart_table as MT
 from vintagelab.plans import models as MD
+from vintagelab.plans import page_data as PD
 from vintagelab.plans import refresh as RF
 from vintagelab.plans import reports as RP
+from vintagelab.plans import rule_backtest as RB
+from vintagelab.plans import touch_credit as TC
 from vintagelab.plans import touch_feed as TF
-from vintagelab.sources import store
+from vintagelab.sources import ordered, publication, store
 from vintagelab.spec import DEFAULT_SPEC, CohortSpec
 
 
@@ -333,6 +340,76 @@ def approx_utilization_quantiles(spark, source_dir, spec: CohortSpec = DEFAULT_S
     return RP.approx_utilization_quantiles(Sources(spark, source_dir, spec).rows())
 
 
+# ---------------------------------------------------------------- credit quality
+
+def multi_touch_attribution(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, days: int = 30):
+    """Conversions credited to all channels that touched the customer in the days before."""
+    src = Sources(spark, source_dir, spec)
+    return TC.multi_touch_attribution(src.accounts, src.touches, spec, days)
+
+
+def lead_conversion_by_channel(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, days: int = 30):
+    """How many first contacts of each channel and month become customers."""
+    src = Sources(spark, source_dir, spec)
+    return TC.lead_conversion_by_channel(src.touches, src.accounts, spec, days)
+
+
+def roll_rate_forecast(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Expected 30-day overdue ratio per cohort and segment, projected where month 3 is not reached."""
+    return CR.roll_rate_forecast(Sources(spark, source_dir, spec).rows())
+
+
+def mix_adjusted_policy_overdue(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """The policies' 30-day overdue ratios on equal customer mix."""
+    return CR.mix_adjusted_policy_overdue(Sources(spark, source_dir, spec).rows())
+
+
+def overdue_change_drivers(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Month-over-month change of the overdue ratio, split into policy mix and policy performance."""
+    return CR.overdue_change_drivers(Sources(spark, source_dir, spec).rows())
+
+
+def limit_raise_effect(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC,
+                       raised: str = "tier_group_raise", held: str = "tier_group_hold"):
+    """What raised limits changed in spend, debt and overdue, against the group whose limits were held."""
+    src = Sources(spark, source_dir, spec)
+    rows = account_rows(src.accounts, src.labeler, spec, extra=[F.col("credit_limit")])
+    needed = ["account_id", "cohort", "policy", "credit_limit", "spend_d30", "debt_mob3", "overdue30_mob3"]
+    return CR.limit_raise_effect(A.one_per_account(rows.select(*needed)), raised, held)
+
+
+def rule_change_backtest(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, new_rules: list[Rule] | None = None,
+                         new_label=RB.tidy_label):
+    """Conversions that a rule change would move; by default, matching regardless of case and outer blanks."""
+    src = Sources(spark, source_dir, spec)
+    old = src.labeler.policy_rules
+    return RB.rule_change_backtest(src.accounts, old, RB.ignoring_case(old) if new_rules is None else new_rules, new_label, spec)
+
+
+# ---------------------------------------------------------------- fact table from a ledger
+
+# After how many days a purchase is overdue at the end of each month on book.
+LATE_DAYS = {1: 6, 2: 15, 3: 30}
+
+
+def _replaced(spark, df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` as the new version of a table, and return that version."""
+    return spark.read.parquet(store.write_version(df, f"{store.workspace(spark)}/tables", name))
+
+
+def build_spend_horizons(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Spend-horizon columns from raw purchases (``orders``), one row per customer."""
+    bought = LD.purchases(spark.read.parquet(f"{source_dir}/orders.parquet"))
+    return _replaced(spark, LD.spend_horizons(bought, spec), "spend_horizons")
+
+
+def build_debt_months(spark, source_dir, late_days: dict[int, int] = LATE_DAYS):
+    """Debt and overdue columns from raw purchases (``orders``) and payments (``lineitem``)."""
+    orders = spark.read.parquet(f"{source_dir}/orders.parquet")
+    paid = LD.payments(orders, spark.read.parquet(f"{source_dir}/lineitem.parquet"))
+    return _replaced(spark, LD.debt_months(LD.purchases(orders), paid, late_days), "debt_months")
+
+
 # ---------------------------------------------------------------- dashboard sections
 
 def nest_policy(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, as_of: dt.date = AS_OF):
@@ -422,6 +499,50 @@ def export_dashboard_json(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, as
     return docs.drop("line")
 
 
+def dashboard_page_data(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, partial_cohorts=LISTED_PARTIAL,
+                        names=PD.PAGE_NAMES, section_names=PD.SECTION_NAMES):
+    """Write the dashboard page's data, one JSON folder per section; returns (section, key, position, json, n_accounts)."""
+    ws = store.workspace(spark)
+    documents = PD.page_documents(MT.built_marts(Sources(spark, source_dir, spec)), partial_cohorts, spec, names, section_names)
+    path = f"{ws}/tables/page_documents/{store.new_version()}"
+    ordered.write_in_order(documents, "section", PD.READING_ORDER, path)
+    placed = ordered.with_positions(spark.read.parquet(path), "section")
+    X.export_json(PD.exported_lines(placed), f"{ws}/page")
+    return placed.select("section", "key", F.col("position").cast("int").alias("position"), "json", "n_accounts")
+
+
+# ---------------------------------------------------------------- versions of the marts
+
+# Moments as of which the marts are published, one after the other.
+REFRESHES = (dt.datetime(2026, 5, 1), dt.datetime(2026, 6, 1), dt.datetime(2026, 7, 1))
+# The older version's moment when two versions are compared.
+COMPARED_WITH = dt.datetime(2026, 3, 1)
+
+
+def marts_in_key_order(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC):
+    """Store the seven marts in key order and read them back with every row's position."""
+    root = f"{store.workspace(spark)}/marts_in_order"
+    live = publication.Publisher(spark, root, keep=1).publish(lambda path: MT.write_marts(Sources(spark, source_dir, spec), path), "latest")
+    rows = ordered.with_positions(spark.read.parquet(live.path), "mart")
+    return rows.select("mart", "position", *MT.KEYS, "n_accounts")
+
+
+def publish_mart_versions(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, moments=REFRESHES, keep: int = 2):
+    """Publish the marts as they were known at each moment, keeping the newest versions; returns what is left."""
+    root = f"{store.workspace(spark)}/mart_versions/{store.new_version()}"
+    publisher = publication.Publisher(spark, root, keep)
+    for moment in moments:
+        src = Sources(spark, source_dir, spec, known_at=moment)
+        publisher.publish(lambda path: MT.write_marts(src, path), moment.date().isoformat())
+    return MT.version_summary(spark, publication.versions(spark, root))
+
+
+def mart_version_diff(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, known_at: dt.datetime = COMPARED_WITH):
+    """Every figure of the seven marts that changed since ``known_at``."""
+    old, new = (MT.together(MT.built_marts(Sources(spark, source_dir, spec, known_at=at))) for at in (known_at, None))
+    return MT.changed_figures(old, new)
+
+
 # ---------------------------------------------------------------- incremental refresh
 
 # Rows loaded up to this time make the first stored version in the

@@ -1,3 +1,4 @@
--- One row per event with its earliest ingestion.
-SELECT event_id, customer_id, acquired_on, touched_at, channel, min(ingested_at) AS ingested_at
-FROM acquisition_touches GROUP BY event_id, customer_id, acquired_on, touched_at, channel
+-- One row per event: its earliest copy.
+SELECT event_id, customer_id, acquired_on, touched_at, channel, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingested_at) AS copy FROM acquisition_touches)
+WHERE copy = 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagelab.operators.attribution import KEYS
@@ -12,10 +12,15 @@ def filled_channel(sentinel: str = "N/D"):
     return F.coalesce(F.col("channel"), F.lit(sentinel))
 
 
+def first_copy(columns) -> Column:
+    """The whole earliest copy of an event: the minimum of a struct that starts with its ingestion time."""
+    return F.min(F.struct("ingested_at", *[c for c in columns if c not in ("event_id", "ingested_at")])).alias("first")
+
+
 def dedupe_touch_events(touches: DataFrame) -> DataFrame:
-    """One row per event, with its first ingestion time (copies share all other fields)."""
-    return touches.groupBy("event_id", "customer_id", "acquired_on", "touched_at", "channel").agg(
-        F.min("ingested_at").alias("ingested_at"))
+    """One row per event: its earliest copy. Later copies may know other times or channels; they change nothing."""
+    first = touches.groupBy("event_id").agg(first_copy(touches.columns))
+    return first.select("event_id", "first.*").select(*touches.columns)
 
 
 def event_report(touches: DataFrame) -> DataFrame:

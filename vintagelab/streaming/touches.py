@@ -5,12 +5,11 @@
   struct, the same rule as the batch job). There is no watermark, so a touch
   of any lateness still updates its key; each micro-batch upserts the changed
   keys.
-* :func:`redelivery_filter` emits each event once, at its first arrival, with
-  the earliest ingestion time among the copies of that arrival's micro-batch;
-  later copies are dropped however late they come. The state store keeps, per
-  event, the timestamps of the first and the latest micro-batch that carried
-  it; an event is new exactly when the two are equal. Copies of an event share
-  every field but the ingestion time, so they form one group.
+* :func:`redelivery_filter` emits each event once, as its first copy to arrive;
+  later copies are dropped however late they come, also if they know other times
+  or channels. The state store keeps, per event, its earliest copy and the
+  timestamps of the first and the latest micro-batch that carried it; an event is
+  new exactly when the two are equal.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagelab.operators.attribution import KEYS, winner_key
+from vintagelab.plans.touch_feed import first_copy
 from vintagelab.sources.tables import ACQUISITION_TOUCHES
 
 LATEST_COLUMNS = ["customer_id", "acquired_on", "touched_at", "channel"]
@@ -32,20 +32,17 @@ def latest_touch_stream(touches: DataFrame, sentinel: str = "N/D") -> DataFrame:
 
 
 def redelivery_filter(touches: DataFrame) -> DataFrame:
-    """Per event touched in a micro-batch: its fields, earliest ingestion, and the
-    timestamps of the first and the latest micro-batch that carried it (update mode).
+    """Per event touched in a micro-batch: its earliest copy, and the timestamps of
+    the first and the latest micro-batch that carried it (update mode).
 
     Use :func:`first_arrivals` on each micro-batch's output to keep the events
     whose first micro-batch is the current one.
     """
     # current_timestamp() is one value per micro-batch, replayed unchanged after a restart.
     stamped = touches.withColumn("_batch", F.current_timestamp())
-    fields = [c for c in EVENT_COLUMNS if c not in ("event_id", "ingested_at")]
-    return stamped.groupBy("event_id", *fields).agg(
-        F.min("ingested_at").alias("ingested_at"),
-        F.min("_batch").alias("_first_batch"),
-        F.max("_batch").alias("_last_batch"),
-    )
+    first = stamped.groupBy("event_id").agg(
+        first_copy(EVENT_COLUMNS), F.min("_batch").alias("_first_batch"), F.max("_batch").alias("_last_batch"))
+    return first.select("event_id", "first.*", "_first_batch", "_last_batch")
 
 
 def first_arrivals(updates: DataFrame) -> DataFrame:
