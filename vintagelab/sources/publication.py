@@ -29,7 +29,7 @@ def versions(spark: SparkSession, root: str) -> list[Version]:
     folder = f"{root.rstrip('/')}/manifests"
     fs, path = store._fs(spark, folder)
     names = sorted(s.getPath().getName() for s in fs.listStatus(path)) if fs.exists(path) else []
-    names = [n for n in names if n.endswith(".json")]
+    names = [n for n in names if n.endswith(".json") and not n.startswith(".")]
     if not names:
         return []
     text = spark.read.text(f"{folder}/{names[-1]}", wholetext=True).first()[0]
@@ -57,20 +57,11 @@ class Publisher:
         self.written.add(version.path)
         write(version.path)
         known = [version, *versions(self.spark, self.root)]
-        self._commit(new, known[: self.keep])
+        store.write_text_at_once(self.spark, f"{self.root}/manifests", f"{new}.json", json.dumps([asdict(v) for v in known[: self.keep]]))
         for old in known[self.keep :]:
             self._expire(old)
         return version
 
-    def _commit(self, name: str, kept: list[Version]) -> None:
-        draft, final = f"{self.root}/manifests/.{name}.draft", f"{self.root}/manifests/{name}.json"
-        fs, path = store._fs(self.spark, draft)
-        out = fs.create(path, False)
-        out.write(bytearray(json.dumps([asdict(v) for v in kept]).encode()))
-        out.close()
-        if not fs.rename(path, store._fs(self.spark, final)[1]):
-            raise OSError(f"could not publish {final}")
-
     def _expire(self, old: Version) -> None:
         if old.path in self.written:
             fs, path = store._fs(self.spark, old.path)

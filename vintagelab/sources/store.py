@@ -50,6 +50,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def write_text_at_once(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small file that readers see whole or not at all: it is renamed into place."""
+    fs, draft = _fs(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(draft, _fs(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"could not write {folder}/{name}")
+
+
 def committed_versions(spark: SparkSession, table_root: str) -> list[str]:
     fs, p = _fs(spark, table_root)
     if not fs.exists(p):

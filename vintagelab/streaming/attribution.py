@@ -1,21 +1,18 @@
 """Channel attribution kept current while conversions and touches both stream in.
 
 The two feeds are unioned into one stream of events keyed by (customer, day).
-Each micro-batch, in ``foreachBatch``:
-
-1. folds the batch's touches into the stored winner of each key (``min`` over
-   the ordering struct) and records the keys whose winner changed;
-2. records the accounts seen for the first time;
-3. upserts attributions: new accounts get their key's current winner (or the
-   sentinel), and every stored account of a key whose winner changed gets the
-   new channel.
-
-All three tables are batch logs (see :mod:`vintagelab.streaming.log`); a batch
-reads only earlier batches, so a replay after a failure writes the same rows.
-History is first semi-joined with the batch's own keys, so every shuffle is
-proportional to the batch (the history is scanned, not shuffled). Every step
-is a join or aggregation on the (customer, day) key, so no key's accounts are
-ever gathered into one task.
+Two keyed tables (see :mod:`vintagelab.streaming.keyed`) hold the state: the winning
+touch of every key, and every account with its channel. Each micro-batch, in
+``foreachBatch``:
+
+1. folds its touches into the stored winners of their keys and finds those that change;
+2. finds the accounts that are seen for the first time;
+3. stores new accounts with their key's winner (or the sentinel), and gives the
+   stored accounts of changed keys their new channel.
+
+Only the months that the micro-batch concerns are read and written. Every step is a
+join or aggregation on the (customer, day) key, so no key's accounts are ever
+gathered into one task.
 """
 
 from __future__ import annotations
@@ -25,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vintagelab.operators.attribution import winner_key
-from vintagelab.streaming.log import BatchLog
+from vintagelab.streaming.keyed import KeyedTable
 
 KEY = ["customer_id", "day"]
 
@@ -40,9 +37,8 @@ WINNERS_SCHEMA = T.StructType([
 ])
 ACCOUNTS_SCHEMA = T.StructType([
     T.StructField("account_id", T.LongType()), T.StructField("customer_id", T.LongType()),
-    T.StructField("day", T.DateType()),
+    T.StructField("day", T.DateType()), T.StructField("channel", T.StringType()),
 ])
-ATTRIBUTION_COLUMNS = ["account_id", "channel"]
 
 
 def attribution_events(accounts: DataFrame, touches: DataFrame, sentinel: str = "N/D") -> DataFrame:
@@ -59,49 +55,37 @@ def attribution_events(accounts: DataFrame, touches: DataFrame, sentinel: str =
 
 
 class AttributionUpdater:
-    """``foreachBatch`` function maintaining the attribution table under ``root``."""
+    """``foreachBatch`` function maintaining the table of attributed accounts under ``root``."""
 
     def __init__(self, root: str, sentinel: str = "N/D"):
         root = root.rstrip("/")
         self.sentinel = sentinel
-        self.winners = BatchLog(f"{root}/winners")
-        self.accounts = BatchLog(f"{root}/accounts")
-        self.attribution = BatchLog(f"{root}/attribution")
+        self.winners = KeyedTable(f"{root}/winners", WINNERS_SCHEMA, KEY, "day")
+        self.accounts = KeyedTable(f"{root}/accounts", ACCOUNTS_SCHEMA, ["account_id"], "day")
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         spark = events.sparkSession
         events = events.persist()
-        prior_w = self.winners.read_before(spark, batch_id, WINNERS_SCHEMA)
-        prior_a = self.accounts.read_before(spark, batch_id, ACCOUNTS_SCHEMA)
-
-        # 1. Fold the batch's touches into the stored winners of their keys only.
-        batch_best = events.where(F.col("kind") == "touch").groupBy(*KEY).agg(F.min("w").alias("w"))
-        old = prior_w.join(batch_best.select(*KEY), KEY, "left_semi").groupBy(*KEY).agg(F.min("w").alias("old"))
-        merged = batch_best.join(old, KEY, "left").select(
-            *KEY, F.when(F.col("old").isNull() | (F.col("w") < F.col("old")), F.col("w"))
-            .otherwise(F.col("old")).alias("w"), "old")
-        changed = merged.where(F.col("old").isNull() | (F.col("w") != F.col("old"))).select(*KEY, "w")
-        self.winners.write(changed, batch_id)
-        changed = self.winners.read(spark).where(F.col("batch_id") == batch_id).select(*KEY, "w")
+
+        # 1. Winners that this micro-batch changes.
+        best = events.where(F.col("kind") == "touch").groupBy(*KEY).agg(F.min("w").alias("w"))
+        stored = self.winners.read(spark, self.winners.parts_of(best), batch_id).withColumnRenamed("w", "old")
+        changed = best.join(stored, KEY, "left").where(F.col("old").isNull() | (F.col("w") < F.col("old"))).drop("old").persist()
 
         # 2. Accounts seen for the first time.
-        batch_accounts = events.where(F.col("kind") == "account").select("account_id", *KEY).distinct()
-        seen = prior_a.join(batch_accounts.select("account_id"), "account_id", "left_semi").select("account_id")
-        self.accounts.write(batch_accounts.join(seen, "account_id", "left_anti"), batch_id)
-        new_accounts = self.accounts.read(spark).where(F.col("batch_id") == batch_id).select("account_id", *KEY)
-
-        # 3. Attributions: new accounts take their key's current winner; stored
-        #    accounts of a key whose winner changed take the new channel.
-        new_keys = new_accounts.select(*KEY).distinct()
-        current = (
-            prior_w.join(new_keys, KEY, "left_semi").unionByName(changed.join(new_keys, KEY, "left_semi"))
-            .groupBy(*KEY).agg(F.min("w").alias("w"))
-        )
-        for_new = new_accounts.join(current, KEY, "left").select(
-            "account_id", F.coalesce(F.col("w.channel"), F.lit(self.sentinel)).alias("channel"))
-        for_changed = prior_a.join(changed, KEY, "inner").select("account_id", F.col("w.channel").alias("channel"))
-        self.attribution.write(for_new.unionByName(for_changed).distinct(), batch_id)
+        arrived = events.where(F.col("kind") == "account").select("account_id", *KEY).distinct()
+        known = self.accounts.read(spark, self.accounts.parts_of(arrived) | self.winners.parts_of(changed), batch_id)
+        new = arrived.join(known.select("account_id"), "account_id", "left_anti")
+
+        # 3. New accounts take their key's winner; stored accounts of a changed key take the new channel.
+        self.winners.upsert(changed, batch_id)
+        current = self.winners.read(spark, self.accounts.parts_of(arrived), batch_id + 1)
+        first = new.join(current, KEY, "left").select("account_id", *KEY, F.coalesce("w.channel", F.lit(self.sentinel)).alias("channel"))
+        moved = known.drop("channel").join(changed, KEY).select("account_id", *KEY, F.col("w.channel").alias("channel"))
+        self.accounts.upsert(first.unionByName(moved), batch_id)
+        changed.unpersist()
         events.unpersist()
 
     def result(self, spark) -> DataFrame:
-        return self.attribution.current(spark, ["account_id"], ATTRIBUTION_COLUMNS)
+        """The stored table: one row per account."""
+        return self.accounts.read(spark).select("account_id", "channel")

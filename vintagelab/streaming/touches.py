@@ -4,7 +4,7 @@
   the state store of a streaming aggregation (``min`` over the ordering
   struct, the same rule as the batch job). There is no watermark, so a touch
   of any lateness still updates its key; each micro-batch upserts the changed
-  keys.
+  keys into the table of :func:`latest_table`.
 * :func:`redelivery_filter` emits each event once, as its first copy to arrive;
   later copies are dropped however late they come, also if they know other times
   or channels. The state store keeps, per event, its earliest copy and the
@@ -16,12 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vintagelab.operators.attribution import KEYS, winner_key
 from vintagelab.plans.touch_feed import first_copy
 from vintagelab.sources.tables import ACQUISITION_TOUCHES
+from vintagelab.streaming.keyed import KeyedTable
 
-LATEST_COLUMNS = ["customer_id", "acquired_on", "touched_at", "channel"]
+LATEST = T.StructType([f for f in ACQUISITION_TOUCHES if f.name in (*KEYS, "touched_at", "channel")])
 EVENT_COLUMNS = [f.name for f in ACQUISITION_TOUCHES.fields]
 
 
@@ -31,6 +33,11 @@ def latest_touch_stream(touches: DataFrame, sentinel: str = "N/D") -> DataFrame:
     return best.select(*KEYS, F.col("w.touched_at").alias("touched_at"), F.col("w.channel").alias("channel"))
 
 
+def latest_table(root: str) -> KeyedTable:
+    """The stored winners, one row per customer and day after every micro-batch."""
+    return KeyedTable(root, LATEST, list(KEYS), "acquired_on")
+
+
 def redelivery_filter(touches: DataFrame) -> DataFrame:
     """Per event touched in a micro-batch: its earliest copy, and the timestamps of
     the first and the latest micro-batch that carried it (update mode).
