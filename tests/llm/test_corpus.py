@@ -221,6 +221,38 @@ def test_personal_data_by_pattern(spark):
     assert found[4].spans == found[5].spans == ""
 
 
+def personal_data_of(text):
+    """Spans by the plain patterns, each kind on its own."""
+    luhn = lambda digits: sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    ]
+    found = [(m.start(), k, m.end(), name) for k, (name, pattern, valid) in enumerate(kinds) for m in re.finditer(pattern, text or "") if valid(m[0])]
+    return [f"{name}:{start}:{stop}" for start, _, stop, name in sorted(found)]
+
+
+def test_patterns_equal_plain_python(spark):
+    # Random strings that resemble personal data, made up for this test.
+    draw = random.Random(8)
+    bits = ["1", "23", "4111 1111 1111 1111", "255", ".", ".", " ", "-", "@", "+", "(", "a", "b-c", "é", "1.2.3.4", "@mail.example", "+49 123 456 789", "\n", "😀"]
+    texts = ["1.2.3.4@mail.example", *("".join(draw.choices(bits, k=draw.randrange(30))) for _ in range(4000))]
+    # More matches than are gathered at once, in a text of several blocks.
+    texts.append(" ".join(f"é{k}@mail.example 10.0.{k % 300}.1" for k in range(1500)))
+    found = privacy.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ["doc_id"])
+    got = dict(found.select("row.doc_id", privacy.listed(F.col("base"))).collect())
+    assert {i: got[i].split(",") if got[i] else [] for i in got} == {i: personal_data_of(t) for i, t in enumerate(texts)}
+
+
+def test_everything_between_many_spans_stays(spark):
+    # Made-up addresses; the text is longer than several blocks.
+    words = [f"w{k} é😀 {k}@mail.example" for k in range(1200)]
+    kept = privacy.sanitised(spark.createDataFrame([(1, " ".join(words), "x")], "doc_id long, text string, spans string")).first()
+    assert kept.text == re.sub(r"\S+@mail.example", "[email]", " ".join(words)) and kept.spans == "x"
+
+
 def test_terms_that_reveal_a_person_are_generalised(spark):
     # Made-up nicknames: one stands only beside one address, the other everywhere.
     rows = [(k, f"letter {k} from zorblax to zorblax@mail.example or others") for k in range(5)] + [(9 + k, "letter others from others" + " " * k) for k in range(20)]

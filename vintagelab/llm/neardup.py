@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagelab.llm.components import components
-from vintagelab.llm.tables import stored
+from vintagelab.llm.tables import settled, stored
 from vintagelab.llm.text import MIX, per_text, space_words, window_hashes, word_hashes
 
 SHINGLE = 3
@@ -182,7 +182,8 @@ def families(described: DataFrame, originals: DataFrame) -> DataFrame:
     keys = described.select("same", F.explode(F.flatten("keys")).alias("key"))
     shared = keys.groupBy("key").agg(F.min("same").alias("first"), F.max("same").alias("last"), F.count("*").alias("rows")).filter("first < last")
     shared = stored(shared.select("key", "rows"), "shared_segments")
-    found = keys.join(shared, "key").distinct().withColumn("odd", F.col("key").bitwiseAND(2) > 0)
+    # Not broadcast at any size, because the shared segments grow with the corpus.
+    found = keys.join(shared.hint("merge"), "key").distinct().withColumn("odd", F.col("key").bitwiseAND(2) > 0)
 
     bands = originals.select("same", F.explode(F.arrays_zip("bands", "differ", "n_keys", "n_filled")).alias("of"))
     bands = bands.select("same", (F.col("of.bands") % 2 > 0).alias("odd"), "of.differ", "of.n_keys", "of.n_filled")
@@ -249,12 +250,17 @@ def link_near_copies(documents: DataFrame, text: str = "text", length: int = SHI
     are returned as often and belong to one group if their texts link. Rows
     without an id get the group of an equal set that has one, else null.
     """
+    return settled(lambda: linked(documents, text, length, similarity), "near_copy_groups")
+
+
+def linked(documents: DataFrame, text: str, length: int, similarity: int) -> DataFrame:
+    """The result of :func:`link_near_copies`, still resting on its intermediate tables."""
     found = per_text(documents, ["doc_id"], lambda: describer(length, similarity), "n_shingles long, same long, bands array<int>, differ array<int>, keys array<array<long>>", text)
     described = stored(found.select("row.doc_id", "result.*"), "shingle_sets")
     known = described.filter("same IS NOT NULL AND doc_id IS NOT NULL")
     described_once = [F.first(c).alias(c) for c in ("n_shingles", "bands", "differ", "n_keys", "n_filled")]
     originals = stored(with_key_counts(known).groupBy("same").agg(F.min("doc_id").alias("original"), *described_once), "originals")
-    members = originals.join(families(known, originals), "same").select("same", "label", "n_shingles", F.explode("bands").alias("band"), F.col("original").alias("group"))
+    members = originals.join(settled(lambda: families(known, originals), "families"), "same").select("same", "label", "n_shingles", F.explode("bands").alias("band"), F.col("original").alias("group"))
     members = stored(members, "family_members")
 
     compared = stored(members.select(F.col("group").alias("doc_id")).distinct(), "family_documents")
@@ -289,9 +295,14 @@ def one_of_each_group(documents: DataFrame, length: int = 5, similarity: int = 8
     """
     # Stored, because the numbers may differ when they are computed again.
     rows = stored(documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered_documents")
+    return rows.join(settled(lambda: kept_numbers(rows, length, similarity), "kept_documents"), "number", "left_semi").select("row.*")
+
+
+def kept_numbers(rows: DataFrame, length: int, similarity: int) -> DataFrame:
+    """The ``number`` of the row that stays of each group."""
     groups = link_near_copies(rows.select(F.col("number").alias("doc_id"), "row.text"), length=length, similarity=similarity).withColumnRenamed("doc_id", "number")
     wordless = F.col("n_shingles") == 0
     group = [F.when(~wordless, F.col("component_id")).alias("group"), F.when(wordless, F.col("id")).alias("id_alone"), F.when(wordless, F.col("text_key")).alias("text_alone")]
     ids = rows.select("number", F.col("row.doc_id").alias("id"), F.xxhash64("row.text").alias("text_key"))
     kept = groups.join(ids, "number").groupBy(*group).agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "number")).alias("first"))
-    return rows.join(stored(kept.select("first.number"), "kept_documents"), "number", "left_semi").select("row.*")
+    return kept.select("first.number")

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BLANK = "▁"
-LONGEST = 16
 TEXT_AT_ONCE = 400_000
 CACHED_CHUNKS = 800_000
 ROWS_AT_ONCE = 2000
@@ -58,13 +57,20 @@ class Vocabulary:
         by_key = np.argsort(keys)
         self.pair_keys, self.pair_made = keys[by_key], self.made[whole[by_key]]
         self.left, self.right = np.arange(self.size + 1), np.arange(self.size + 1)
-        for n in range(2, LONGEST + 1):  # the parts of shorter pieces are known by then
+        self.longest = max(map(len, words))
+        for n in range(2, self.longest + 1):  # the parts of shorter pieces are known by then
             at = np.flatnonzero((length == n) & (self.made[first] < self.made[whole]) & (self.made[second] < self.made[whole]))
             at = at[self.apart(first[at], second[at], self.made[whole[at]])]
             self.left[whole[at]], self.right[whole[at]] = first[at], second[at]
         self.matched = sorted(words, key=len)
         self.matched_ids = np.array([words[p] for p in self.matched])
         self.matched_lengths = np.array([len(p) for p in self.matched])
+        # Where a piece's occurrences begin and end among sorted suffixes: the piece followed by the lowest and the highest codes.
+        bounds = np.zeros((2, len(self.matched), self.longest), ">u2")
+        bounds[1] = 0xFFFF
+        for k, p in enumerate(self.matched):
+            bounds[:, k, : len(p)] = [self.alphabet[c] for c in p]
+        self.bounds = bounds.view(f"S{2 * self.longest}")[..., 0]
 
     def merged(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """When the pieces a and b would be merged into one."""
@@ -105,16 +111,10 @@ class Vocabulary:
 
     def edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, length and piece of every occurrence of every piece in a text of alphabet codes."""
-        width = np.dtype(f"S{2 * LONGEST}")
-        padded = np.concatenate((codes, np.zeros(LONGEST, codes.dtype))).astype(">u2")
-        suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, LONGEST)[: len(codes)]).view(width).ravel()
+        padded = np.concatenate((codes, np.zeros(self.longest, codes.dtype))).astype(">u2")
+        suffixes = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(padded, self.longest)[: len(codes)]).view(self.bounds.dtype).ravel()
         order = np.argsort(suffixes)
-        suffixes = suffixes[order]
-        spelled = np.zeros((2, len(self.matched), LONGEST), ">u2")
-        spelled[1] = 0xFFFF
-        for k, p in enumerate(self.matched):
-            spelled[:, k, : len(p)] = [self.alphabet[c] for c in p]
-        low, high = np.searchsorted(suffixes, spelled.view(width)[..., 0])
+        low, high = np.searchsorted(suffixes[order], self.bounds)
         counts = high - low
         which = np.repeat(np.arange(len(counts)), counts)
         at = order[np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts) + low[which]]
@@ -162,15 +162,13 @@ class Vocabulary:
             return [b""] * len(chunks)
         tokens, owner = np.concatenate(tokens[::-1]), np.concatenate(owner[::-1])
         order = np.argsort(owner, kind="stable")
-        tokens, sizes = tokens[order], np.bincount(owner, minlength=len(chunks))
-        out, position = [], 0
-        odd = bool((tokens < 0).any())
-        for n in sizes.tolist():
-            part = tokens[position : position + n]
-            position += n
-            if odd and (part < 0).any():
-                part = np.array([i for t in part.tolist() for i in ([t] if t >= 0 else [self.bytes_at + x for x in chr(-1 - t).encode()])])
-            out.append(part.astype(np.int32).tobytes())
+        tokens, owner = tokens[order].astype(np.int32), owner[order]
+        stops = np.cumsum(np.bincount(owner, minlength=len(chunks)))
+        data, cuts = tokens.tobytes(), [0, *(4 * stops).tolist()]
+        out = [data[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        for k in np.unique(owner[tokens < 0]):  # characters outside the vocabulary are spelled in bytes
+            part = np.frombuffer(out[k], np.int32).tolist()
+            out[k] = np.array([i for t in part for i in ([t] if t >= 0 else [self.bytes_at + x for x in chr(-1 - t).encode()])], np.int32).tobytes()
         return out
 
     def encode(self, texts: list[str], known: dict[str, bytes]) -> list[bytes]:

@@ -19,13 +19,61 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagelab.llm.tables import stored
+from vintagelab.llm.tables import settled, stored
 
 CONTEXT = 40
 LEAST_TOGETHER = 3
 DISCLOSURE = 0.5
-TERM = r"(?<![\p{L}])\p{L}{4,40}+(?![\p{L}])"
-SPANS = "array<struct<start:bigint,stop:bigint,rank:int,kind:string,value:string>>"
+# Shorter words are mostly function words such as "to", which in a small corpus may stand beside one value only.
+SHORTEST_TERM = 4
+# A whole word of letters, digits and underscores with at least one letter.
+TERM = rf"(?<![\p{{L}}\p{{N}}_])(?=[\p{{N}}_]*+\p{{L}})[\p{{L}}\p{{N}}_]{{{SHORTEST_TERM},}}+"
+# Spans sort by their fields in this order.
+SPANS = "array<struct<start:bigint,rank:int,stop:bigint,kind:string,value:string>>"
+GATHERED = 512
+BLOCK = 4096
+
+
+def bound(value: Column, use) -> Column:
+    """``use`` applied to a value that is computed only once, however often and wherever it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_turn(items: Column, at: Column, kind: str, step) -> Column:
+    """What ``step`` makes of all items one after the other (``out``), and the place where it ends (``at``).
+
+    ``step`` takes a place and an item and returns the next place and an array of
+    ``kind``. Appending copies an array, so results are gathered in groups, which
+    keeps the time for long texts in proportion.
+    """
+
+    def one(seen: Column, item: Column) -> Column:
+        place, made = step(seen.at, item)
+        return F.struct(place.cast("long").alias("at"), seen.groups.alias("groups"), F.concat(seen.group, made).alias("group"))
+
+    def all_groups(held: Column) -> Column:
+        def gather(seen: Column, k: Column) -> Column:
+            first = F.struct(seen.at.alias("at"), seen.groups.alias("groups"), F.array().cast(kind).alias("group"))
+            group = F.slice(held, k * GATHERED + 1, F.lit(GATHERED))
+            return F.aggregate(group, first, one, lambda now: F.struct(now.at.alias("at"), F.concat(now.groups, F.array(now.group)).alias("groups")))
+
+        start = F.struct(at.cast("long").alias("at"), F.array().cast(f"array<{kind}>").alias("groups"))
+        steps = F.sequence(F.lit(0), F.floor(F.size(held) / GATHERED).cast("int"))
+        return F.aggregate(steps, start, gather, lambda seen: F.struct(seen.at.alias("at"), F.flatten(seen.groups).alias("out")))
+
+    return bound(items, all_groups)
+
+
+def blocks(text: Column) -> Column:
+    """The text in pieces of equal length, from which parts are cut without counting from its start."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+
+def part(pieces: Column, start: Column, stop: Column) -> Column:
+    """The characters from ``start`` to ``stop`` (exclusive) of a text in blocks."""
+    first = F.floor(start / BLOCK).cast("int")
+    held = F.slice(pieces, first + 1, F.floor(stop / BLOCK).cast("int") - first + 1)
+    return F.substring(F.array_join(held, ""), (start - first * BLOCK + 1).cast("int"), (stop - start).cast("int"))
 
 
 def _digits(x: Column) -> Column:
@@ -64,23 +112,21 @@ def spans(text: Column, pattern: str, rank: int, kind: str, valid=lambda x: F.li
     pieces = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, found: F.struct(F.length(gap).cast("long").alias("gap"), found.alias("found")))
     nothing = F.array().cast(SPANS)
 
-    def step(seen: Column, piece: Column) -> Column:
-        start = seen.at + piece.gap
+    def step(at: Column, piece: Column) -> tuple[Column, Column]:
+        start = at + piece.gap
         stop = start + F.coalesce(F.length(piece.found), F.lit(0))
-        span = F.array(F.struct(start.alias("start"), stop.alias("stop"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), piece.found.alias("value"))).cast(SPANS)
-        return F.struct(stop.alias("at"), F.when(piece.found.isNotNull() & valid(piece.found), F.concat(seen.out, span)).otherwise(seen.out).alias("out"))
+        span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), F.lit(kind).alias("kind"), piece.found.alias("value"))).cast(SPANS)
+        return stop, F.when(piece.found.isNotNull() & valid(piece.found), span).otherwise(nothing)
 
-    first = F.struct((F.lit(0) + shift).cast("long").alias("at"), nothing.alias("out"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, first, step, lambda seen: seen.out)).otherwise(nothing)
+    return F.when(text.rlike(pattern), in_turn(pieces, F.lit(0) + shift, SPANS, step).out).otherwise(nothing)
 
 
 def terms_beside(text: Column, found: Column) -> Column:
-    """Terms in the characters before and after every span, with their places and the value they stand by."""
+    """Terms in the characters before and after every span of a text in blocks, with their places and the value they stand by."""
 
     def beside(span: Column) -> Column:
         start = F.greatest(span.start - CONTEXT, F.lit(0))
-        before = F.substring(text, (start + 1).cast("int"), (span.start - start).cast("int"))
-        after = F.substring(text, (span.stop + 1).cast("int"), F.lit(CONTEXT))
+        before, after = part(text, start, span.start), part(text, span.stop, span.stop + CONTEXT)
         near = F.concat(spans(before, TERM, len(KINDS), "term", shift=start), spans(after, TERM, len(KINDS), "term", shift=span.stop))
         return F.transform(near, lambda t: F.struct(span.value.alias("protected"), F.lower(t.value).alias("term"), t.start.alias("start"), t.stop.alias("stop")))
 
@@ -107,6 +153,16 @@ def places_of(terms: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(stored(held, "texts_with_terms"), "text_key").select("text_key", F.explode(found).alias("t")).select("text_key", "t.start", "t.stop", F.lower("t.value").alias("term"))
 
 
+def places_of_revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per text (``text_key``), the spans of all terms that reveal a protected value (``terms``)."""
+    once = found.filter(F.size("beside") > 0).groupBy("text_key").agg(F.first("beside").alias("beside"))
+    beside = stored(once.select("text_key", F.explode("beside").alias("b")).select("text_key", "b.*"), "terms_beside")
+    revealing = stored(revealing_terms(beside, texts), "revealing_terms")
+    # Beside a value, a term can also be the part of a longer word that the value cuts off.
+    places = beside.join(revealing, "term").select("text_key", "start", "stop", "term").union(places_of(revealing, texts))
+    return places.groupBy("text_key").agg(F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("rank"), "stop", F.lit("term").alias("kind"), F.col("term").alias("value"))).cast(SPANS).alias("terms"))
+
+
 def find_personal_data(documents: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """Spans of personal data and of terms that reveal it, in every whole text.
 
@@ -117,17 +173,12 @@ def find_personal_data(documents: DataFrame, keep: list[str], text: str = "text"
     content = F.coalesce(F.col(text), F.lit(""))
     per_kind = documents.select(F.struct(*keep).alias("row"), content.alias("text"), *(spans(content, k.pattern, i, k.name, k.valid).alias(k.name) for i, k in enumerate(KINDS)))
     base = per_kind.select("row", "text", F.array_sort(F.concat(*(k.name for k in KINDS))).alias("base"))
-    found = stored(base.select("row", "base", F.xxhash64("text").alias("text_key"), F.when(F.size("base") > 0, terms_beside(F.col("text"), F.col("base"))).alias("beside")), "personal_data")
-    once = found.filter(F.size("beside") > 0).groupBy("text_key").agg(F.first("beside").alias("beside"))
-    beside = stored(once.select("text_key", F.explode("beside").alias("b")).select("text_key", "b.*"), "terms_beside")
+    found = stored(base.select("row", "base", F.xxhash64("text").alias("text_key"), F.when(F.size("base") > 0, bound(blocks(F.col("text")), lambda text: terms_beside(text, F.col("base")))).alias("beside")), "personal_data")
     texts = documents.select(F.xxhash64(content).alias("text_key"), content.alias("text"))
-    revealing = stored(revealing_terms(beside, texts), "revealing_terms")
-    # Beside a value, a term can also be the part of a longer word that the value cuts off.
-    places = beside.join(revealing, "term").select("text_key", "start", "stop", "term").union(places_of(revealing, texts))
-    terms = places.groupBy("text_key").agg(F.collect_set(F.struct("start", "stop", F.lit(len(KINDS)).alias("rank"), F.lit("term").alias("kind"), F.col("term").alias("value"))).cast(SPANS).alias("terms"))
+    terms = settled(lambda: places_of_revealing_terms(found, texts), "places_of_terms")
     # A term inside a protected value goes with it.
     outside = F.filter("terms", lambda t: ~F.exists("base", lambda b: (b.start <= t.start) & (t.stop <= b.stop)))
-    return found.join(stored(terms, "places_of_terms"), "text_key", "left").select(
+    return found.join(terms, "text_key", "left").select(
         "row", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", outside))).alias("spans")
     )
 
@@ -148,18 +199,15 @@ def privacy_report(documents: DataFrame) -> DataFrame:
 
 def generalised(text: Column, found: Column) -> Column:
     """The text with every span replaced by its kind in brackets; of overlapping spans the first counts."""
-    first = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("out"))
 
-    def step(seen: Column, span: Column) -> Column:
-        between = F.substring(text, (seen.at + 1).cast("int"), (span.start - seen.at).cast("int"))
-        more = F.concat(seen.out, F.array(between, F.concat(F.lit("["), span.kind, F.lit("]"))))
-        inside = span.start < seen.at
-        return F.struct(F.greatest(seen.at, span.stop).alias("at"), F.when(inside, seen.out).otherwise(more).alias("out"))
+    def without(pieces: Column) -> Column:
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            between = F.array(part(pieces, at, span.start), F.concat(F.lit("["), span.kind, F.lit("]")))
+            return F.greatest(at, span.stop), F.when(span.start < at, F.array().cast("array<string>")).otherwise(between)
 
-    def rest(seen: Column) -> Column:
-        return F.concat(F.array_join(seen.out, ""), F.substring(text, (seen.at + 1).cast("int"), F.length(text)))
+        return bound(in_turn(found, F.lit(0), "array<string>", step), lambda seen: F.concat(F.array_join(seen.out, ""), part(pieces, seen.at, F.length(text).cast("long"))))
 
-    return F.when(F.size(found) > 0, F.aggregate(found, first, step, rest)).otherwise(text)
+    return F.when(F.size(found) > 0, bound(blocks(text), without)).otherwise(text)
 
 
 def sanitised(documents: DataFrame, text: str = "text") -> DataFrame:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
 from vintagelab.sources import store
 
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to shared storage and read it back.
@@ -15,4 +20,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = store.write_version(df, f"{store.workspace(spark)}/llm", name)
+    if (passing := _passing.get()) is not None:
+        passing.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def settled(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The stored result of ``make``, without the tables that it stored on the way.
+
+    Those are deleted once the result is written. Spark deletes the files of finished
+    shuffles when the driver's unused memory is cleaned up, so that is asked for too.
+    """
+    made: list[str] = []
+    token = _passing.set(made)
+    try:
+        result = make()
+    finally:
+        _passing.reset(token)
+    kept = stored(result, name)
+    spark = kept.sparkSession
+    for path in made:
+        fs, folder = store._fs(spark, path)
+        fs.delete(folder, True)
+    spark.sparkContext._jvm.System.gc()
+    return kept
