@@ -101,5 +101,7 @@ def per_text(documents: DataFrame, keep: list[str | Column], make: Callable[[],
                 made = judge(*values) if together else zip(*[judge(*v) for v in zip(*values)])
                 made = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(made, types)], result.names)
                 yield pa.RecordBatch.from_arrays([batch.column(0), made], ["row", "result"])
+        # Workers wait for further tasks while the JVM works on; their free memory is better returned.
+        pa.default_memory_pool().release_unused()
 
     return source.mapInArrow(run, T.StructType([source.schema["row"], T.StructField("result", result)]))
