@@ -181,8 +181,8 @@ def families(described: DataFrame, originals: DataFrame) -> DataFrame:
     """Sets connected by equal keys among their rarest ones: ``same`` (the set's hash) and ``label``."""
     keys = described.select("same", F.explode(F.flatten("keys")).alias("key"))
     # Nearly all keys occur once, so this looks for no more than two different sets and leaves the counts for later.
-    shared = keys.groupBy("key").agg(F.min("same").alias("first"), F.max("same").alias("last")).filter("first < last")
-    shared = stored(shared.select("key"), "shared_segments")
+    shared_keys = keys.groupBy("key").agg(F.min("same").alias("first"), F.max("same").alias("last")).filter("first < last").select("key")
+    shared = settled(lambda: shared_keys, "shared_segments")
     # Not broadcast at any size, because the shared segments grow with the corpus.
     found = stored(keys.join(shared.hint("merge"), "key").distinct(), "sets_with_shared_segments")
     found = found.join(found.groupBy("key").agg(F.count("*").alias("rows")), "key").withColumn("odd", F.col("key").bitwiseAND(2) > 0)

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 BLANK = "▁"
 TEXT_AT_ONCE = 400_000
-CACHED_CHUNKS = 800_000
+CACHED_CHUNKS = 300_000
 ROWS_AT_ONCE = 2000
 CHUNK = re.compile(f"{BLANK}+[^{BLANK}\0]*|\0|[^{BLANK}\0]+")
 NEVER = np.int64(1) << 40
