@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 
 from vintagelab.sources import store
 
+# Lets Spark delete a query's shuffle files as soon as it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
 
 
@@ -16,10 +19,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to shared storage and read it back.
 
     This cuts the lineage: a lost executor costs only the tasks of the current
-    step, and statistics of the written files let Spark choose its joins.
+    step, and statistics of the written files let Spark choose its joins. Nothing
+    reads the step's shuffles again, so their files go at once.
     """
     spark = df.sparkSession
-    path = store.write_version(df, f"{store.workspace(spark)}/llm", name)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        path = store.write_version(df, f"{store.workspace(spark)}/llm", name)
+    finally:
+        spark.conf.set(CLEANUP, before)
     if (passing := _passing.get()) is not None:
         passing.append(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -28,8 +37,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def settled(make: Callable[[], DataFrame], name: str) -> DataFrame:
     """The stored result of ``make``, without the tables that it stored on the way.
 
-    Those are deleted once the result is written. Spark deletes the files of finished
-    shuffles when the driver's unused memory is cleaned up, so that is asked for too.
+    Those are deleted once the result is written.
     """
     made: list[str] = []
     token = _passing.set(made)
@@ -42,5 +50,4 @@ def settled(make: Callable[[], DataFrame], name: str) -> DataFrame:
     for path in made:
         fs, folder = store._fs(spark, path)
         fs.delete(folder, True)
-    spark.sparkContext._jvm.System.gc()
     return kept
