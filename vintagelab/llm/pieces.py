@@ -25,9 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vintagelab.llm.text import forget
+
 BLANK = "▁"
 TEXT_AT_ONCE = 400_000
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 800_000
 ROWS_AT_ONCE = 2000
 CHUNK = re.compile(f"{BLANK}+[^{BLANK}\0]*|\0|[^{BLANK}\0]+")
 NEVER = np.int64(1) << 40
@@ -209,6 +211,9 @@ def vocabulary_of(model: bytes) -> tuple[Vocabulary, dict[str, bytes]]:
     return Vocabulary(model), {}
 
 
+forget.append(vocabulary_of.cache_clear)
+
+
 def encode_texts(documents: DataFrame, model: bytes, keep: list[str], text: str = "text") -> DataFrame:
     """Piece ids of every whole text, checked by decoding them again.
 

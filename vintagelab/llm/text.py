@@ -23,6 +23,16 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 _ALNUM = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
 
+# Empties caches that workers keep from task to task.
+forget: list[Callable[[], None]] = []
+
+
+def forget_all() -> None:
+    """Free what other operators left in this worker."""
+    for clear in forget:
+        clear()
+
+
 def plain_words(text: bytes | None) -> list[bytes]:
     """Lower-cased runs of ASCII letters, digits and any non-ASCII characters; a null text has none."""
     return text.translate(_ALNUM).split() if text else []
@@ -93,6 +103,7 @@ def per_text(documents: DataFrame, keep: list[str | Column], make: Callable[[],
     types = [to_arrow_type(f.dataType) for f in result]
 
     def run(batches):
+        forget_all()
         judge = make()
         for whole in batches:
             for start in range(0, whole.num_rows, at_once):
