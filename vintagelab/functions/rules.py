@@ -2,7 +2,7 @@
 
 A rule set is a small configuration table (``policy_rules``): each row is one
 matcher of a rule, and a rule matches when any of its matchers does. The rule
-set is read once on the driver (its size is checked first) and folded into a
+set is read once on the driver (its size is checked against a limit first) and folded into a
 ``CASE WHEN`` chain, so classification runs inside whole-stage code generation
 on the executors with no join against the rules and no Python per row.
 
@@ -23,9 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A rule table larger than this is not a configuration table; refuse to inline it.
-MAX_RULE_ROWS = 5000
-
 # Characters that may not touch a whole-word token.
 WORD_CHARS = "A-Za-z0-9_"
 
@@ -99,15 +96,15 @@ def rule_matches(label: Column, rule: Rule) -> Column:
     return cond
 
 
-def collect_rule_rows(rules: DataFrame) -> list:
-    """Bring the rules table to the driver, refusing anything larger than configuration.
+def collect_rule_rows(rules: DataFrame, most: int) -> list:
+    """Bring the rules table to the driver; one with more than ``most`` rows is an error.
 
-    One bounded job: at most ``MAX_RULE_ROWS + 1`` rows are ever fetched.
+    No rule is ever left out, and at most ``most + 1`` rows are fetched.
     """
     rows = rules.select("rule_set", "rule_order", "label", "matcher", "pattern", "matcher_id") \
-        .limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"the rules table has more than {MAX_RULE_ROWS} rows; it is not inlined")
+        .limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"the rules table has more than {most} rows; raise max_rule_rows to use it")
     return rows
 
 
@@ -127,11 +124,6 @@ def rules_from_rows(rows, rule_set: str) -> list[Rule]:
     ]
 
 
-def load_rules(rules: DataFrame, rule_set: str) -> list[Rule]:
-    """Read one rule set from the rules table, ordered by rank."""
-    return rules_from_rows(collect_rule_rows(rules), rule_set)
-
-
 def classify(label: str, rules: list[Rule], default: str | None = None) -> Column:
     """Label of the first matching rule over column ``label``, else ``default``."""
     return F.expr(classify_sql(f"`{label}`", rules, default))

@@ -31,6 +31,7 @@ from vintagelab.plans import models as MD
 from vintagelab.plans import page_data as PD
 from vintagelab.plans import refresh as RF
 from vintagelab.plans import reports as RP
+from vintagelab.plans import risky_profiles as PR
 from vintagelab.plans import rule_backtest as RB
 from vintagelab.plans import touch_credit as TC
 from vintagelab.plans import touch_feed as TF
@@ -378,6 +379,14 @@ def limit_raise_effect(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC,
     return CR.limit_raise_effect(A.one_per_account(rows.select(*needed)), raised, held)
 
 
+def risky_profiles(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, most: int = 10):
+    """The customer profiles that hold most of the excess overdue debt, each beyond the ones before it."""
+    attributes = ["segment", "channel", *spec.dimension_names]
+    cells = PR.profile_cells(Sources(spark, source_dir, spec).rows(with_channel=True), attributes)
+    path = store.write_version(cells, f"{store.workspace(spark)}/tables", "profile_cells")
+    return PR.risky_profiles(spark.read.parquet(path), attributes, most)
+
+
 def rule_change_backtest(spark, source_dir, spec: CohortSpec = DEFAULT_SPEC, new_rules: list[Rule] | None = None,
                          new_label=RB.tidy_label):
     """Conversions that a rule change would move; by default, matching regardless of case and outer blanks."""

@@ -60,7 +60,7 @@ class Labeler:
 
     def __init__(self, rules: DataFrame, spec: CohortSpec):
         self.spec = spec
-        rows = R.collect_rule_rows(rules)
+        rows = R.collect_rule_rows(rules, spec.max_rule_rows)
         self.segment_rules = R.rules_from_rows(rows, "segment")
         self.policy_rules = R.rules_from_rows(rows, "policy")
 

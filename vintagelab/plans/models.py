@@ -31,7 +31,7 @@ from vintagelab.spec import CohortSpec
 HOLDOUT_PCT = 20
 SEED = 20250401
 # Size of the boosted ensemble of the nowcast.
-GBT_PARAMS = {"maxIter": 20, "maxDepth": 4}
+GBT_PARAMS = {"maxIter": 40, "maxDepth": 5}
 
 
 def holdout_flag(key: str = "account_id", pct: int = HOLDOUT_PCT, seed: int = SEED):

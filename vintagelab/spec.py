@@ -52,6 +52,8 @@ class CohortSpec:
     default_segment: str = "full"
     # Before this day of the month, the previous month's cohort is still partial.
     partial_grace_day: int = 15
+    # Rules become part of every job's plan. A longer rule table stops the job with an error.
+    max_rule_rows: int = 5000
     # Name given to the channel when it is added as a dimension.
     channel_dimension: str = "channel"
 
