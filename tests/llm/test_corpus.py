@@ -69,6 +69,33 @@ def test_license_phrases_are_found_at_every_place(spark):
     assert (found[2].n_words, found[4].n_base, found[4].first_word, found[2].labels) == (0, 0, None, "")
 
 
+def test_a_mentioned_license_is_no_notice(spark):
+    rows = [
+        (1, "we compared the Mozilla Public License with others"),
+        (2, "This file is subject to the terms of the Mozilla Public License, v. 2.0."),
+        (3, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+        (4, "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+        (5, "Licensed under the Apache License, Version 2.0. " * 20_000),
+    ]
+    rows += [rows[1], (None, rows[1][1])]
+    found = licenses.license_report(spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, labels string"))
+    assert sorted((r.doc_id or 0, r.labels) for r in found.collect()) == [(0, "mpl-2.0"), (1, ""), (2, "mpl-2.0"), (2, "mpl-2.0"), (3, "mit"), (4, "bsl-1.0"), (5, "apache-2.0")]
+
+
+def test_license_phrases_equal_plain_python(spark):
+    draw = random.Random(8)
+    parts = ["CC", "by", "general", "public", "License", "all", "rights", "reserved", "é", "x"]
+    texts = ["".join(draw.choice(parts) + draw.choice([" ", "-", "\n", ", "]) for _ in range(draw.randrange(60))) for _ in range(400)]
+    found = licenses.license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
+    for r in found:
+        run = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[r.doc_id].lower())
+        hits = [(i, label) for phrase, label in phrases.items() for i in range(len(run)) if tuple(run[i : i + len(phrase)]) == phrase]
+        starts = [i for i, _ in hits] or [None]
+        assert (r.n_words, r.n_base, r.base_labels) == (len(run), len(hits), ",".join(sorted({label for _, label in hits})))
+        assert (r.first_word, r.last_word) == (min(starts), max(starts))
+
+
 @pytest.mark.parametrize("block_bytes", [200, 8_000_000])
 def test_contamination_finds_every_shared_window(spark, texts, documents, monkeypatch, block_bytes):
     monkeypatch.setattr(contamination, "BLOCK_BYTES", block_bytes)

@@ -5,9 +5,10 @@ index holds, for each template, its key phrase's rarest word (highest inverse
 document frequency over the templates) with the word's place in the template.
 A file's words are looked up in the index; each hit proposes a start for the
 template, and the postings of the template's other words are intersected with
-the file at the same relative places. A hit counts only where the whole key
-phrase stands. Since an index word is part of its key phrase, no place of a key
-phrase can be missed.
+the file at the same relative places. A hit gives its label only where the whole
+key phrase stands and enough of the notice's other words agree, so that a text
+which merely mentions a license isn't taken for licensed. Since an index word is
+part of its key phrase, no place of a key phrase can be missed.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from pyspark.sql import functions as F
 from vintagelab.llm.text import per_text, plain_words
 
 
+# Share of a notice's words that must stand at their places.
+AGREEMENT = 0.7
+
+
 class Template(NamedTuple):
     label: str
     notice: str
@@ -47,6 +52,12 @@ NOTICES = (
     Template("agpl", "gnu affero general public license", "affero general public license"),
     Template("cc-by-sa", "creative commons attribution sharealike", "attribution sharealike"),
     Template("cc0", "cc0 1 0 universal public domain dedication", "cc0 1 0 universal"),
+    Template("cc-by-nc", "creative commons attribution noncommercial", "attribution noncommercial"),
+    Template("bsl-1.0", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software", "any person or organization obtaining a copy"),
+    Template("zlib", "in no event will the authors be held liable for any damages arising from the use of this software", "in no event will the authors be held liable"),
+    Template("epl-2.0", "under the terms of the eclipse public license", "eclipse public license"),
+    Template("ofl-1.1", "licensed under the sil open font license version 1 1", "sil open font license"),
+    Template("gfdl", "under the terms of the gnu free documentation license", "gnu free documentation license"),
     Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 )
 
@@ -70,8 +81,11 @@ def build_index(templates: tuple[Template, ...]) -> dict[bytes, list[Posting]]:
     return dict(index)
 
 
-def scanner(phrases: tuple[Template, ...] = PHRASES, notices: tuple[Template, ...] = NOTICES):
-    """A function from a text to (word count, phrase starts, phrase labels, all labels, score)."""
+def scanner(phrases: tuple[Template, ...] = PHRASES, notices: tuple[Template, ...] = NOTICES, agreement: float = AGREEMENT):
+    """A function from a text to (word count, phrase starts, phrase labels, all labels, score).
+
+    The score is the best agreement, also of notices that agree too little for their label.
+    """
     templates = phrases + notices
     index = build_index(templates)
     words_of = [t.notice.encode().split() for t in templates]
@@ -93,7 +107,8 @@ def scanner(phrases: tuple[Template, ...] = PHRASES, notices: tuple[Template, ..
                 expected = words_of[template]
                 agreeing = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(expected))
                 score = max(score, agreeing / len(expected))
-                labels.add(templates[template].label)
+                if agreeing >= agreement * len(expected):
+                    labels.add(templates[template].label)
                 if template < len(phrases):
                     starts.append(start)
                     base.add(templates[template].label)
