@@ -176,9 +176,10 @@ def test_linked_sets_share_one_of_their_first_keys(similarity):
 
 def test_empty_segments_do_not_push_a_common_key_back(spark):
     # Keys made up for this test: the second set has left its empty segments (odd keys) out.
-    rows = [(1, [0], [2], [[40, 5, 9, 13]]), (2, [0], [2], [[40, 44, 48]])]
-    described = neardup.with_key_counts(spark.createDataFrame(rows, "same long, bands array<int>, differ array<int>, keys array<array<long>>"))
-    assert sorted(map(tuple, neardup.families(described, described).collect())) == [(1, 1), (2, 1)]
+    keys = {1: [40, 5, 9, 13], 2: [40, 44, 48]}
+    sets = spark.createDataFrame([(1, [0], [2], [4], [1]), (2, [0], [2], [3], [3])], "same long, bands array<int>, differ array<int>, n_keys array<int>, n_filled array<int>")
+    rows = spark.createDataFrame([(same, key) for same in keys for key in keys[same]], "same long, key long")
+    assert sorted(map(tuple, neardup.families(rows, sets).collect())) == [(1, 1), (2, 1)]
 
 
 def test_components_of_a_long_chain(spark):

@@ -100,19 +100,40 @@ def hash_of_set(shingles: np.ndarray) -> int:
 
 
 def describer(length: int, similarity: int):
-    """A function from a text to its set's size and hash, and for each of the set's bands ``differ`` and the segment keys."""
+    """A function from a text to its set's size and hash, and for each of the set's bands ``differ`` and the numbers of keys.
+
+    ``n_keys`` counts all of a band's keys, ``n_filled`` those that aren't empty segments.
+    """
 
     def describe(text: bytes | None):
         shingles = shingle_set(text, length)
         if not len(shingles):
-            return 0, None, [], [], []
+            return 0, None, [], [], [], []
         bands = bands_of(len(shingles), similarity)
         differ, keys = zip(*(segment_keys(shingles, band, similarity) for band in bands))
-        return len(shingles), hash_of_set(shingles), bands, differ, [k.view(np.int64) for k in keys]
+        filled = [int(np.count_nonzero(k & np.uint64(1) == 0)) for k in keys]
+        return len(shingles), hash_of_set(shingles), bands, differ, [len(k) for k in keys], filled
 
     return describe
 
 
+def keys_of_sets(documents: DataFrame, text: str, length: int, similarity: int) -> DataFrame:
+    """The segment keys of every text's set: ``same`` (the set's hash) and ``key``.
+
+    Computed anew wherever they are read, because stored they would take as much room as the texts.
+    """
+
+    def keys_of(text: bytes | None):
+        shingles = shingle_set(text, length)
+        if not len(shingles):
+            return None, []
+        keys = [segment_keys(shingles, band, similarity)[1] for band in bands_of(len(shingles), similarity)]
+        return hash_of_set(shingles), np.concatenate(keys).view(np.int64)
+
+    found = per_text(documents.filter("doc_id IS NOT NULL"), ["doc_id"], lambda: keys_of, "same long, keys array<long>", text)
+    return found.select("result.same", F.explode("result.keys").alias("key"))
+
+
 def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
     """One row of bits per set, in which each shingle marks the place of its hash."""
     most = max(map(len, sets))
@@ -171,15 +192,8 @@ def tile_comparer(similarity: int):
     return compare
 
 
-def with_key_counts(described: DataFrame) -> DataFrame:
-    """Adds the number of keys of every band, and of those that aren't empty segments."""
-    filled = F.transform("keys", lambda keys: F.size(F.filter(keys, lambda key: key.bitwiseAND(1) == 0)))
-    return described.withColumns({"n_keys": F.transform("keys", F.size), "n_filled": filled})
-
-
-def families(described: DataFrame, originals: DataFrame) -> DataFrame:
+def families(keys: DataFrame, originals: DataFrame) -> DataFrame:
     """Sets connected by equal keys among their rarest ones: ``same`` (the set's hash) and ``label``."""
-    keys = described.select("same", F.explode(F.flatten("keys")).alias("key"))
     # Nearly all keys occur once, so this looks for no more than two different sets and leaves the counts for later.
     shared_keys = keys.groupBy("key").agg(F.min("same").alias("first"), F.max("same").alias("last")).filter("first < last").select("key")
     shared = settled(lambda: shared_keys, "shared_segments")
@@ -257,12 +271,13 @@ def link_near_copies(documents: DataFrame, text: str = "text", length: int = SHI
 
 def linked(documents: DataFrame, text: str, length: int, similarity: int) -> DataFrame:
     """The result of :func:`link_near_copies`, still resting on its intermediate tables."""
-    found = per_text(documents, ["doc_id"], lambda: describer(length, similarity), "n_shingles long, same long, bands array<int>, differ array<int>, keys array<array<long>>", text)
+    found = per_text(documents, ["doc_id"], lambda: describer(length, similarity), "n_shingles long, same long, bands array<int>, differ array<int>, n_keys array<int>, n_filled array<int>", text)
     described = stored(found.select("row.doc_id", "result.*"), "shingle_sets")
     known = described.filter("same IS NOT NULL AND doc_id IS NOT NULL")
     described_once = [F.first(c).alias(c) for c in ("n_shingles", "bands", "differ", "n_keys", "n_filled")]
-    originals = stored(with_key_counts(known).groupBy("same").agg(F.min("doc_id").alias("original"), *described_once), "originals")
-    members = originals.join(settled(lambda: families(known, originals), "families"), "same").select("same", "label", "n_shingles", F.explode("bands").alias("band"), F.col("original").alias("group"))
+    originals = stored(known.groupBy("same").agg(F.min("doc_id").alias("original"), *described_once), "originals")
+    keys = keys_of_sets(documents, text, length, similarity)
+    members = originals.join(settled(lambda: families(keys, originals), "families"), "same").select("same", "label", "n_shingles", F.explode("bands").alias("band"), F.col("original").alias("group"))
     members = stored(members, "family_members")
 
     compared = stored(members.select(F.col("group").alias("doc_id")).distinct(), "family_documents")
