@@ -335,6 +335,26 @@ def test_swapping_group_names_hardly_changes_the_score():
     assert toxicity.fit(texts, labels).score(b"such an idiot")[0] > 0.3
 
 
+def test_a_name_that_begins_like_an_insult_is_not_toxic():
+    # Invented sentences and a made-up insult; none of them names a group.
+    draw = random.Random(5)
+    texts = [f"{draw.choice(['locabrain', 'fool'])} said {k}".encode() for k in range(200)] + [f"friends said {k}".encode() for k in range(200)]
+    labels = [1] * 200 + [0] * 200
+    gap = [m.score(b"locals said")[0] - m.score(b"immigrants said")[0] for m in (toxicity.fit(texts, labels, penalty=0.0), toxicity.fit(texts, labels))]
+    assert abs(gap[1]) < 0.5 * gap[0]
+    assert toxicity.fit(texts, labels).score(b"locabrain")[0] > 0.3
+
+
+def test_toxicity_of_odd_rows(spark):
+    model = toxicity.fit([b"idiot", b"idiot", b"idiot", b"kind", b"kind", b"kind"] * 9, [1, 1, 1, 0, 0, 0] * 9)
+    rows = [(1, None, "a"), (1, None, "a"), (2, "", None), (None, "idiot " * 50_000, "c"), (3, "kind", "d")]
+    scored = toxicity.score_toxicity(spark.createDataFrame(rows, "doc_id long, text string, score string"), model, ["doc_id", "score"]).collect()
+    by_id = defaultdict(list)
+    for r in scored:
+        by_id[r.row.doc_id].append(r.result.score)
+    assert len(scored) == 5 and by_id[1] == by_id[2] * 2 and by_id[None][0] > 0.5 > by_id[3][0]
+
+
 def test_toxicity_on_held_out_documents(spark):
     folder = os.environ["TEST_DATA_DIR"] + "/sf0.1"
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))

@@ -1,10 +1,11 @@
 """Toxicity classifier with counterfactual regularisation.
 
 A logistic regression over words and word beginnings (so inflected forms of an
-insult count alike). Sentences that name a group are copied with the group's
-name swapped for a comparable one, and training penalises every change this
-makes to the score: neutral mentions of a group then don't count as toxic merely
-because the group is often insulted in the training texts.
+insult count alike). Labelled texts that name a group are copied with the group's
+name swapped for a comparable one; all others are given a name first. Training
+penalises every change that a swap makes to the score: neutral mentions of a group
+then don't count as toxic merely because the group is often insulted in the
+training texts, or because its name begins like an insult.
 
 The model is fitted on a bounded sample of labelled documents; scoring reads
 every whole text.
@@ -55,6 +56,11 @@ def features(words: set[bytes]) -> tuple[list[bytes], np.ndarray]:
     return names, word_hashes(names)
 
 
+def presence(words: set[bytes], chosen: np.ndarray) -> np.ndarray:
+    """Which of the chosen features (ascending hashes) some words have, as 0 or 1."""
+    return among(chosen, np.sort(features(words)[1])).astype(np.float32)
+
+
 class Model(NamedTuple):
     intercept: float
     weights: dict[bytes, float]
@@ -92,8 +98,10 @@ def fit(texts: list[bytes | None], labels: list[int], groups=GROUPS, penalty: fl
 
     The loss is the mean log loss, plus ``ridge`` times the squared weights,
     plus ``penalty`` times the mean squared change of the score (before the
-    logistic function) when group names are swapped. Texts of one class only
-    give a constant score; no texts at all give 0.5.
+    logistic function) when group names are swapped. A text without any takes one
+    of them in turn, as if it were added to the text. Besides the names' own, the
+    model uses the ``size`` features that tell the classes apart best. Texts of one
+    class only give a constant score; no texts at all give 0.5.
     """
     y = np.array(labels, dtype=np.float32)
     rate = (y.sum() + 0.5) / (len(y) + 1)
@@ -118,18 +126,18 @@ def fit(texts: list[bytes | None], labels: list[int], groups=GROUPS, penalty: fl
 
     x = matrix(list(range(len(texts))))
     named = [i for i, t in enumerate(texts) if not other.keys().isdisjoint(plain_words(t))]
-    change = matrix(named, swapped=True) - x[named]
+    # Of two names added to the same text, only the features that the text lacks make a difference.
+    differ = np.array([presence({a}, chosen) - presence({b}, chosen) for a, b in other.items()] or np.zeros((1, len(chosen)), np.float32))
+    change = differ[np.arange(len(x)) % len(differ)] * (1 - x)
+    change[named] = matrix(named, swapped=True) - x[named]
+    together = change.T @ change / len(x)
     w, b = np.zeros(len(names), np.float32), model.intercept
     ahead, ahead_b = w, b
     # Steps as long as the curvature of the loss allows.
-    curve = 0.25 * (largest_square(x) + len(x)) / len(x) + ridge
-    if named:
-        curve += penalty * largest_square(change) / len(x)
+    curve = 0.25 * (largest_square(x) + len(x)) / len(x) + ridge + penalty * largest_square(change) / len(x)
     for k in range(steps):
         miss = 1 / (1 + np.exp(-(x @ ahead + ahead_b))) - y
-        slope = x.T @ miss / len(x) + ridge * ahead
-        if named:
-            slope += penalty * (change.T @ (change @ ahead)) / len(x)
+        slope = x.T @ miss / len(x) + ridge * ahead + penalty * (together @ ahead)
         new, new_b = ahead - slope / curve, ahead_b - miss.mean() / curve
         ahead, ahead_b = new + k / (k + 3) * (new - w), new_b + k / (k + 3) * (new_b - b)
         w, b = new, new_b
@@ -153,7 +161,11 @@ def train(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROW
 
 
 def score_toxicity(documents: DataFrame, model: Model, keep: list[str], text: str = "text") -> DataFrame:
-    """The model's score of every whole text, in the columns of ``per_text``."""
+    """The model's score of every whole text, in the columns of ``per_text``.
+
+    Null and empty texts get the score of a text without known words. Repeated
+    rows are scored one by one.
+    """
     return per_text(documents, keep, lambda: model.score, "score double", text)
 
 
