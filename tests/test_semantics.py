@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from vintagelab import jobs
 from vintagelab.context import Sources
 from vintagelab.functions.calendar import partial_cohorts
-from vintagelab.functions.rules import Rule, word_regex
+from vintagelab.functions.rules import classify, rules_from_rows, word_regex
 from vintagelab.plans import models
 from vintagelab.sources import store
 from vintagelab.spec import DEFAULT_SPEC
@@ -112,9 +112,15 @@ def test_rule_examples_on_the_real_rule_table(spark, sf0001):
     assert got[None] == (None, None, "full")
 
 
-def test_rule_order_uses_rank_not_table_order():
-    r = Rule(2, "b", (("equals", "x"),))
-    assert r.order == 2
+def test_rule_order_uses_rank_not_table_order(spark):
+    fields = ("rule_set", "rule_order", "label", "matcher", "pattern", "matcher_id")
+    rows = [dict(zip(fields, r)) for r in [
+        ("policy", 10, "last", "like", "%", 1), ("policy", 2, "second", "like", "x%", 3),
+        ("other", 1, "elsewhere", "like", "%", 5), ("policy", 1, "first", "equals", "xy", 2)]]
+    labels = spark.createDataFrame([("xy",), ("xz",), ("z",)], "label string")
+    for shuffled in (rows, rows[::-1], rows[2:] + rows[:2]):
+        found = labels.select("label", classify("label", rules_from_rows(shuffled, "policy")))
+        assert dict(map(tuple, found.collect())) == {"xy": "first", "xz": "second", "z": "last"}
 
 
 def test_a_second_run_replaces_the_stored_mart(spark, sf0001):

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from vintagelab import jobs
+from vintagelab.context import Sources
 from vintagelab.functions.measures import STANDARD_MEASURES
+from vintagelab.plans import refresh
 from vintagelab.sources import store
 from vintagelab.sources.tables import SchemaMismatch, check_schema, CARD_ACCOUNTS
+from vintagelab.spec import DEFAULT_SPEC
 
 from tests.compare import assert_same
 
@@ -39,6 +42,26 @@ def test_nest_pairs_carry_both_orientations(spark, sf001):
     assert sorted_ok.where(~F.col("ok")).count() == 0
 
 
+def test_channel_sections_explode_back_to_their_marts(spark, sf001):
+    by_policy = jobs.nest_policy_channel(spark, sf001).select("segment", "policy", "cohort", F.inline("cells"))
+    mart = jobs.mart_policy_channel(spark, sf001)
+    assert _rows(by_policy.withColumnRenamed("value", "channel").select(*mart.columns)) == _rows(mart)
+
+    key = ["channel", "cohort", "segment"]
+    dims = jobs.nest_channel_dims(spark, sf001).select(*key, F.explode("dims").alias("dim_name", "cells"))
+    dims = dims.select(*key, "dim_name", F.inline("cells")).withColumnRenamed("value", "dim_value")
+    mart = jobs.mart_channel_dims(spark, sf001)
+    assert _rows(dims.select(*mart.columns)) == _rows(mart)
+
+    pairs = jobs.nest_channel_pairs(spark, sf001).select(*key, F.explode("pairs").alias("pair", "cells"))
+    pairs = pairs.select(*key, "pair", F.inline("cells")).withColumnsRenamed({"value1": "dim1_value", "value2": "dim2_value"})
+    names = F.split("pair", r"\|\|")
+    pairs = pairs.withColumns({"dim1_name": names[0], "dim2_name": names[1]})
+    mart = jobs.mart_channel_pairs(spark, sf001)
+    swapped = mart.toDF(*[c.translate(str.maketrans("12", "21")) if c.startswith("dim") else c for c in mart.columns])
+    assert _rows(pairs.select(*mart.columns)) == _rows(mart.unionByName(swapped))
+
+
 def test_mirrored_pairs_double_and_close_under_swap(spark, sf001):
     mirrored = jobs.mirrored_policy_pairs(spark, sf001)
     assert mirrored.count() == 2 * jobs.mart_policy_pairs(spark, sf001).count()
@@ -96,8 +119,18 @@ def test_consistency_checks_hold(spark, sf001):
     assert len(checks) == 6 and all(ok for ok, _ in checks.values())
 
 
+@pytest.mark.parametrize(("mart", "law"), [("mart_policy_channel", "policy_channel_sum"), ("mart_channel_dims", "channel_dims_sum")])
+def test_a_lost_mart_row_breaks_its_law_only(spark, sf0001, tmp_path, mart, law):
+    src = Sources(spark, sf0001, DEFAULT_SPEC)
+    refresh.refresh_marts(src, str(tmp_path))
+    marts = refresh.read_marts(spark, str(tmp_path))
+    lost = marts[mart].orderBy(*marts[mart].columns).limit(1)
+    marts[mart] = marts[mart].exceptAll(lost)
+    checks = refresh.consistency_checks(marts, refresh.unclassified_counts(src.rows()), DEFAULT_SPEC)
+    assert [r.check for r in checks.collect() if not r.ok] == [law]
+
+
 def test_incremental_refresh_equals_full_rebuild(spark, sf001):
-    from vintagelab.context import Sources
     from vintagelab.plans import incremental as INC
     src = Sources(spark, sf001)
     root = f"{store.workspace(spark)}/incremental-test/{store.new_version()}"
@@ -129,7 +162,6 @@ def test_validation_writes_quarantine(spark, sf001):
 
 def test_approx_distinct_within_five_percent(spark, sf001):
     est = jobs.approx_distinct_customers_by_cohort(spark, sf001)
-    from vintagelab.context import Sources
     exact = Sources(spark, sf001).rows().groupBy("cohort", "segment").agg(F.countDistinct("customer_id").alias("x"))
     j = est.join(exact, ["cohort", "segment"])
     assert j.count() == exact.count()
@@ -137,7 +169,6 @@ def test_approx_distinct_within_five_percent(spark, sf001):
 
 
 def test_approx_quantiles_within_rank_bound(spark, sf001):
-    from vintagelab.context import Sources
     q = jobs.approx_utilization_quantiles(spark, sf001).collect()
     vals = Sources(spark, sf001).rows().where(F.col("pct_d30").isNotNull()) \
         .select("cohort", "segment", F.col("pct_d30").cast("double").alias("u")).toPandas()
@@ -203,7 +234,6 @@ def test_marts_plan_pushes_filters_and_stays_in_the_jvm(spark, sf001):
 
 
 def test_refresh_scans_accounts_once(spark, sf001):
-    from vintagelab.context import Sources
     from vintagelab.plans import refresh as RF
     plan = _plan(RF.all_cells(Sources(spark, sf001)))
     import re

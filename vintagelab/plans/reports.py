@@ -143,20 +143,17 @@ def cohort_mix_shift(rows: DataFrame) -> DataFrame:
     ``share_pct`` is 100 x policy rows / all eligible rows of the cohort (1
     decimal); ``prev_share_pct`` is the same policy's share in the previous
     calendar month (NULL when the policy had no rows there); ``change_pp`` is
-    the difference of the two rounded shares. The self-join runs on the small
-    (cohort, policy) aggregate.
+    the difference of the two rounded shares. The rows are read and counted once;
+    totals and previous months come from the small (cohort, policy) aggregate.
     """
-    totals = rows.groupBy("cohort").agg(F.count(F.lit(1)).alias("_total"))
-    counts = rows.where(F.col("policy").isNotNull()).groupBy("cohort", "policy").agg(
-        F.count(F.lit(1)).alias("n_accounts"))
-    shares = counts.join(totals, "cohort").select(
-        "cohort", "policy", "n_accounts", pct_rounded("n_accounts", "_total", 1).alias("share_pct"))
-    prev = shares.select(F.col("cohort").alias("_prev_cohort"), F.col("policy").alias("_policy"),
-                         F.col("share_pct").alias("prev_share_pct"))
-    joined = shares.join(
-        prev, (previous_cohort(shares["cohort"]) == prev["_prev_cohort"]) & (shares["policy"] == prev["_policy"]),
-        "left")
-    return joined.select(
+    counts = rows.groupBy("cohort", "policy").agg(F.count(F.lit(1)).alias("n_accounts"))
+    counts = counts.withColumn("_total", F.sum("n_accounts").over(Window.partitionBy("cohort")))
+    first_day = F.to_date(F.concat("cohort", F.lit("-01")))
+    shares = counts.where(F.col("policy").isNotNull()).select(
+        "cohort", "policy", "n_accounts", pct_rounded("n_accounts", "_total", 1).alias("share_pct"),
+        (12 * F.year(first_day) + F.month(first_day)).alias("_month"))
+    month_before = Window.partitionBy("policy").orderBy("_month").rangeBetween(-1, -1)
+    return shares.withColumn("prev_share_pct", F.max("share_pct").over(month_before)).select(
         "cohort", "policy", "n_accounts", "share_pct", "prev_share_pct",
         F.round(F.col("share_pct") - F.col("prev_share_pct"), 1).alias("change_pp"),
     )
