@@ -161,6 +161,14 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
 
 
+def test_dropping_near_copies_stores_no_second_copy_of_the_texts(spark, monkeypatch):
+    columns, stored = [], neardup.stored
+    monkeypatch.setattr(neardup, "stored", lambda df, name: columns.append(df.schema.simpleString()) or stored(df, name))
+    texts = [" ".join(words(40, seed)) for seed in (73, 74, 73)]
+    assert neardup.one_of_each_group(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count() == 2
+    assert columns and not any("text:string" in c for c in columns)
+
+
 @pytest.mark.parametrize("similarity", [80, 90])
 def test_linked_sets_share_one_of_their_first_keys(similarity):
     draw = np.random.default_rng(5)

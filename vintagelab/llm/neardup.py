@@ -310,16 +310,21 @@ def one_of_each_group(documents: DataFrame, length: int = 5, similarity: int = 8
     any others: one stays if their texts link, else all do. Rows without words are
     a group if both id and text are equal.
     """
-    # Stored, because the numbers may differ when they are computed again.
-    rows = stored(documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered_documents")
-    return rows.join(settled(lambda: kept_numbers(rows, length, similarity), "kept_documents"), "number", "left_semi").select("row.*")
+    # Computed from id and text, so that it is the same whenever the rows are read and no copy of the texts is stored.
+    number = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+    rows = documents.select(number.alias("number"), F.struct("*").alias("row"))
+    kept = settled(lambda: kept_numbers(rows, length, similarity), "kept_documents")
+    # Rows equal in id and text have one number. Stored apart, because Spark then knows how few they are.
+    often = stored(kept.filter("copies > 1"), "repeated_documents")
+    alone = rows.join(kept.filter("copies = 1"), "number", "left_semi")
+    return alone.union(rows.join(often, "number", "left_semi").dropDuplicates(["number"])).select("row.*")
 
 
 def kept_numbers(rows: DataFrame, length: int, similarity: int) -> DataFrame:
-    """The ``number`` of the row that stays of each group."""
+    """The ``number`` of the row that stays of each group, and how many rows have it (``copies``)."""
+    ids = stored(rows.groupBy("number").agg(F.first("row.doc_id").alias("id"), F.first(F.xxhash64("row.text")).alias("text_key"), F.count("*").alias("copies")), "document_numbers")
     groups = link_near_copies(rows.select(F.col("number").alias("doc_id"), "row.text"), length=length, similarity=similarity).withColumnRenamed("doc_id", "number")
     wordless = F.col("n_shingles") == 0
     group = [F.when(~wordless, F.col("component_id")).alias("group"), F.when(wordless, F.col("id")).alias("id_alone"), F.when(wordless, F.col("text_key")).alias("text_alone")]
-    ids = rows.select("number", F.col("row.doc_id").alias("id"), F.xxhash64("row.text").alias("text_key"))
-    kept = groups.join(ids, "number").groupBy(*group).agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "number")).alias("first"))
-    return kept.select("first.number")
+    kept = groups.join(ids, "number").groupBy(*group).agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "number", "copies")).alias("first"))
+    return kept.select("first.number", "first.copies")
