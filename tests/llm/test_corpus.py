@@ -169,6 +169,16 @@ def test_dropping_near_copies_stores_no_second_copy_of_the_texts(spark, monkeypa
     assert columns and not any("text:string" in c for c in columns)
 
 
+def test_segment_keys_are_shuffled_in_shares(spark, monkeypatch):
+    sizes, find = [], neardup.with_shared_keys
+    monkeypatch.setattr(neardup, "with_shared_keys", lambda keys: sizes.append(keys.count()) or find(keys))
+    base = words(400, 75)
+    near = [" ".join([*base[:k], "new", *base[k + 1 :]]) for k in range(3)]
+    found = neardup.link_near_copies(spark.createDataFrame(list(enumerate(near)), "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+    assert len(sizes) > 1 and max(sizes) < 0.7 * sum(sizes)
+
+
 @pytest.mark.parametrize("similarity", [80, 90])
 def test_linked_sets_share_one_of_their_first_keys(similarity):
     draw = np.random.default_rng(5)
@@ -312,6 +322,14 @@ def test_copies_of_a_text_do_not_hide_a_revealing_term(spark):
     assert len(texts) == 6 and not any("zorblax" in t for t in texts)
 
 
+def test_texts_without_copies_are_not_moved_to_find_copies(spark):
+    rows = spark.createDataFrame([(k % 7, f"text {k % 7}") for k in range(10)], "text_key long, text string")
+    once = privacy.each_text_once(rows)
+    assert sorted(map(tuple, once.collect())) == [(k, f"text {k}") for k in range(7)]
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert re.search("BroadcastHashJoin.*LeftAnti", plan) and "SortMergeJoin" not in plan
+
+
 def test_top_k_is_exact(spark):
     draw = np.random.default_rng(3)
     rows = [(i, draw.normal(size=40).tolist()) for i in range(300)]

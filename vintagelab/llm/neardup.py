@@ -25,7 +25,7 @@ within itself any more. Only the sets outside it meet the whole family.
 from __future__ import annotations
 
 import hashlib
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ DEALS = 2
 AHEAD = 32
 BAND_GROWTH = 2
 SPARE_SEGMENTS = 25  # per cent
+KEY_SHARES = 2
 TILE_SETS = 8000
 TILE_SHINGLES = 2_000_000
 BITS_PER_SHINGLE = 8
@@ -192,13 +193,20 @@ def tile_comparer(similarity: int):
     return compare
 
 
-def families(keys: DataFrame, originals: DataFrame) -> DataFrame:
-    """Sets connected by equal keys among their rarest ones: ``same`` (the set's hash) and ``label``."""
+def with_shared_keys(keys: DataFrame) -> DataFrame:
+    """The keys that several different sets have, with each of these sets once."""
     # Nearly all keys occur once, so this looks for no more than two different sets and leaves the counts for later.
     shared_keys = keys.groupBy("key").agg(F.min("same").alias("first"), F.max("same").alias("last")).filter("first < last").select("key")
     shared = settled(lambda: shared_keys, "shared_segments")
     # Not broadcast at any size, because the shared segments grow with the corpus.
-    found = stored(keys.join(shared.hint("merge"), "key").distinct(), "sets_with_shared_segments")
+    return stored(keys.join(shared.hint("merge"), "key").distinct(), "sets_with_shared_segments")
+
+
+def families(keys: DataFrame, originals: DataFrame) -> DataFrame:
+    """Sets connected by equal keys among their rarest ones: ``same`` (the set's hash) and ``label``."""
+    # Shuffled all at once, the keys would take twice as much room as the texts. Their two lowest bits are marks.
+    share = F.pmod(F.shiftright("key", 2), F.lit(KEY_SHARES))
+    found = reduce(DataFrame.union, [with_shared_keys(keys.filter(share == k)) for k in range(KEY_SHARES)])
     found = found.join(found.groupBy("key").agg(F.count("*").alias("rows")), "key").withColumn("odd", F.col("key").bitwiseAND(2) > 0)
 
     bands = originals.select("same", F.explode(F.arrays_zip("bands", "differ", "n_keys", "n_filled")).alias("of"))

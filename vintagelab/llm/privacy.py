@@ -133,14 +133,20 @@ def terms_beside(text: Column, found: Column) -> Column:
     return F.flatten(F.transform(found, beside))
 
 
+def each_text_once(texts: DataFrame) -> DataFrame:
+    """One row per ``text_key``. Only texts that have copies are moved to find them, unless there are very many."""
+    # Stored, because Spark then knows how few they are.
+    often = stored(texts.groupBy("text_key").count().filter("count > 1").select("text_key"), "repeated_texts")
+    return texts.join(often, "text_key", "left_anti").union(texts.join(often, "text_key", "left_semi").dropDuplicates(["text_key"]))
+
+
 def revealing_terms(beside: DataFrame, texts: DataFrame) -> DataFrame:
     """Terms (``term``) that mostly stand beside one and the same protected value.
 
     Counted over all texts (``text_key``, ``text``); exact copies bear witness once.
     """
     together = beside.groupBy("protected", "term").agg(F.count("*").alias("together")).filter(F.col("together") >= LEAST_TOGETHER)
-    distinct = texts.groupBy("text_key").agg(F.first("text").alias("text"))
-    words = distinct.select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
+    words = each_text_once(texts).select(F.explode(F.regexp_extract_all("text", F.lit(TERM), F.lit(0))).alias("term"))
     everywhere = words.groupBy(F.lower("term").alias("term")).agg(F.count("*").alias("everywhere"))
     return together.join(everywhere, "term").filter(F.col("together") >= DISCLOSURE * F.col("everywhere")).select("term").distinct()
 
